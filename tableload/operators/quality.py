@@ -122,10 +122,14 @@ def infer_types(df: DataFrame, fields: Sequence[str],
 
 
 def cast_inferred(df: DataFrame, types: Mapping[str, str],
-                  tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Apply inferred types: tokens become null, then each column is cast."""
+                  tokens: tuple[str, ...] = NULL_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
+    """Apply inferred types: tokens become null, then each column is cast.
+    Columns in ``keep`` pass through unchanged."""
     out = []
     for c in df.columns:
+        if c in keep:
+            out.append(_q(c))
+            continue
         x = F.when(~is_missing(_q(c), tokens), _q(c))
         t = types.get(c, "string")
         if t == "boolean":

@@ -180,3 +180,89 @@ def backfill_files(spark: SparkSession, source_root: str, target: Target,
     replace_table(rejected, rejected_target)
     remove_own_folder(spark, staged.path)
     return read_target(spark, target), read_target(spark, rejected_target)
+
+
+def preview_files(spark: SparkSession, source_root: str, name_glob: str | None,
+                  n: int = 5, declared: Mapping[str, str] | None = None) -> DataFrame:
+    """The first ``n`` lines of every matching file, typed, with ``file_name``
+    and ``index``; ``n = 0`` keeps the columns only.
+
+    Only the heads of the files are read, so a failing value anywhere else
+    does not matter; a failing value in a returned line fails the preview.
+    """
+    from tableload.functions.trip_schema import YELLOW_FIELDS
+    from tableload.sources.files import list_files, read_head_records
+
+    declared = declared or yellow_declared()
+    names = list(YELLOW_FIELDS) if declared == yellow_declared() else list(declared)
+    heads = read_head_records(list_files(spark, source_root, name_glob), max(n, 0))
+    text = heads.select(
+        relative_name("path", source_root).alias("file_name"), "index",
+        *[F.element_at("record", F.array_position("header", c).cast("int")).alias(c)
+          for c in names])
+    typed = apply_types(text, declared, keep=("file_name", "index"))
+    bad = F.when(F.col(BAD) > 0, F.raise_error(F.lit("preview line fails its declared type")))
+    return typed.select("file_name", "index",
+                        *[F.coalesce(F.col(c), bad.cast(typed.schema[c].dataType)).alias(c)
+                          for c in names])
+
+
+def month_load_status(spark: SparkSession, source_root: str,
+                      months: Iterable[tuple[int, int]],
+                      declared: Mapping[str, str] | None = None) -> DataFrame:
+    """``year, month, n_rows, n_bad, loadable`` for every listed month that has
+    files: whether a load of that month would succeed.  One scan of those
+    months' files, aggregated per month."""
+    from tableload.plans.trips import file_month
+
+    months = list(months)
+    if not months:
+        return spark.createDataFrame([], "year int, month int, n_rows bigint, n_bad bigint, "
+                                         "loadable boolean")
+    from tableload.sources.files import list_files
+
+    # Months with at least one file; header-only files make a month loadable (empty).
+    present = list_files(spark, source_root, month_glob(months)).select(
+        file_month(F.col("path")).alias("_fm")).distinct()
+    tags = sorted(r["_fm"] for r in present.collect())
+    if not tags:
+        return spark.createDataFrame([], "year int, month int, n_rows bigint, n_bad bigint, "
+                                         "loadable boolean")
+    glob = month_glob([(int(t[:4]), int(t[5:])) for t in tags])
+    raw = scan_csv_text(spark, source_root, glob)
+    typed = apply_types(raw, declared or yellow_declared(), keep=(EXTRA, FILE, BLOCK, POS))
+    lines = typed.groupBy(file_month(F.col(FILE)).alias("_fm")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.coalesce(F.sum(BAD), F.lit(0)) + F.count(EXTRA)).cast("bigint").alias("n_bad"))
+    agg = present.join(lines, "_fm", "left").select(
+        "_fm", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.col("n_bad"), F.lit(0)).alias("n_bad"))
+    return agg.select(F.substring("_fm", 1, 4).cast("int").alias("year"),
+                      F.substring("_fm", 6, 2).cast("int").alias("month"),
+                      "n_rows", "n_bad", (F.col("n_bad") == 0).alias("loadable"))
+
+
+def load_lookup(spark: SparkSession, path: str, target: Target, index: bool = False,
+                staging: str | None = None, opts: CsvOptions = CsvOptions()) -> DataFrame:
+    """Fully refresh ``target`` from an untyped CSV lookup, inferring column
+    types from every row (tokens null first; bigint, double, boolean, else
+    string).  With ``index``, a leading 0-based row position is kept.  Rows
+    are staged before the target is replaced."""
+    from tableload.operators.quality import cast_inferred, infer_types
+
+    raw = scan_csv_text(spark, path, None, opts)
+    fields = [c for c in raw.columns if c not in (EXTRA, FILE, BLOCK, POS)]
+    types = {r["name"]: r["spark_type"] for r in infer_types(raw, fields).collect()}
+    typed = cast_inferred(raw, types, keep=(EXTRA, FILE, BLOCK, POS))
+    obs = Observation("lookup_load")
+    stage = new_folder(spark, "staging", staging)
+    typed.observe(obs, F.count(EXTRA).alias("long")).write.parquet(stage)
+    if int(obs.get["long"]):
+        remove_own_folder(spark, stage)
+        raise LoadError(f"{obs.get['long']} lines hold more fields than the header")
+    staged = spark.read.parquet(stage).drop(EXTRA)
+    out = with_row_index(staged, name=index_column_name(fields)) if index \
+        else staged.drop(FILE, BLOCK, POS)
+    replace_table(out, target)
+    remove_own_folder(spark, stage)
+    return read_target(spark, target)

@@ -68,6 +68,8 @@ def scan_csv_text(spark: SparkSession, root: str | Sequence[str],
     """
     files = list_files(spark, root, name_glob)
     layouts = file_layouts(spark, files, opts.sep)
+    if not layouts:
+        raise FileNotFoundError(f"no files under {root} match {name_glob!r}")
     all_names: list[str] = []
     for names, _ in layouts:
         all_names += [n for n in names if n not in all_names]
@@ -89,10 +91,6 @@ def scan_csv_text(spark: SparkSession, root: str | Sequence[str],
             F.monotonically_increasing_id().alias(POS),
         )
         parts.append(df)
-    if not parts:
-        schema = ", ".join(f"`{n}` string" for n in [EXTRA]) + \
-            f", {FILE} string, {BLOCK} bigint, {POS} bigint"
-        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

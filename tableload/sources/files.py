@@ -121,3 +121,44 @@ def file_layouts(spark: SparkSession, files: DataFrame, sep: str = ",",
         return [(safe_header(r["header"]), sorted(r["paths"])) for r in grouped.collect()]
     finally:
         heads.unpersist()
+
+
+def _head_records(path: str, n: int, sep: str, quote: str) -> list[list[str]]:
+    import pyarrow.fs as pafs
+
+    out: list[list[str]] = []
+    fs, inner = pafs.FileSystem.from_uri(_local_uri(path))
+    with fs.open_input_stream(inner, compression="detect") as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+        for record in csv.reader(text, delimiter=sep, quotechar=quote, doublequote=True):
+            out.append(record)
+            if len(out) > n:
+                break
+    return out
+
+
+def read_head_records(files: DataFrame, n: int, sep: str = ",", quote: str = '"') -> DataFrame:
+    """The header and first ``n`` records of every listed file, as text.
+
+    ``path, header, index, record``: one row per record, ``index`` its 0-based
+    position after the header.  Each task opens its files and stops after
+    ``n`` records, so the cost does not grow with file size.
+    """
+    schema = "path string, header array<string>, index bigint, record array<string>"
+
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            paths, headers, idx, recs = [], [], [], []
+            for p in pdf["path"]:
+                got = _head_records(p, n, sep, quote)
+                for i, r in enumerate(got[1:n + 1]):
+                    paths.append(p)
+                    headers.append(got[0])
+                    idx.append(i)
+                    recs.append(r)
+            yield pd.DataFrame({"path": pd.Series(paths, dtype=object),
+                                "header": pd.Series(headers, dtype=object),
+                                "index": pd.Series(idx, dtype="int64"),
+                                "record": pd.Series(recs, dtype=object)})
+
+    return files.select("path").mapInPandas(heads, schema)

@@ -171,18 +171,33 @@ def column_profile(df: DataFrame) -> DataFrame:
     return stats.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def approx_text_profile(df: DataFrame, fields: Sequence[str], rsd: float = 0.01,
+# log2 of the HLL sketch size: 2**14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct(c: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated distinct non-null values of ``c`` (int, bigint, string or binary).
+
+    A DataSketches HLL sketch per group: fixed size, merged across partitions
+    before the final aggregate, so the estimate costs one pass and no shuffle
+    of values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_text_profile(df: DataFrame, fields: Sequence[str], lg_k: int = HLL_LG_K,
                         tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Per text field: exact null and token counts and a HyperLogLog++
-    estimate of the distinct other texts: ``name, n_null, n_token, approx_distinct``."""
+    """Per text field: exact null and token counts and an HLL estimate of the
+    distinct other texts: ``name, n_null, n_token, approx_distinct``."""
     aggs = []
     for i, c in enumerate(fields):
         x = _q(c)
         aggs += [F.count(F.when(x.isNull(), 1)).alias(f"n{i}"),
                  F.count(F.when(x.isin(list(tokens)), 1)).alias(f"t{i}"),
-                 F.approx_count_distinct(F.when(~is_missing(x, tokens), x), rsd).alias(f"d{i}")]
+                 F.hll_sketch_agg(F.when(~is_missing(x, tokens), x), lg_k).alias(f"d{i}")]
     rows = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"n{i}").alias("n_null"),
                               F.col(f"t{i}").alias("n_token"),
-                              F.col(f"d{i}").cast("double").alias("approx_distinct"))
+                              F.hll_sketch_estimate(F.col(f"d{i}")).cast("double")
+                              .alias("approx_distinct"))
                      for i, c in enumerate(fields)])
     return df.agg(*aggs).select(F.explode(rows).alias("r")).select("r.*")

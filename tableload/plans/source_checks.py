@@ -15,12 +15,12 @@ from tableload.operators.quality import (approx_text_profile, collapse_duplicate
                                          column_profile, failing_values, infer_types,
                                          lines_with_failures, schema_report, token_profile)
 from tableload.operators.typing import bad_count
-from tableload.plans.trips import file_month, read_table, yellow_lenient
+from tableload.plans.trips import file_month, read_table, read_yellow_lines, yellow_lenient
 from tableload.sinks.targets import Target, read_target, replace_table
 
 
 def _yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "yellow_trip_rows")
+    return read_yellow_lines(spark, tables_dir)
 
 
 def quarantine_bad_yellow_lines(spark: SparkSession, tables_dir: str,

@@ -233,14 +233,14 @@ def trip_distance_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str,
-                               rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct (pickup, dropoff) zone pairs per dataset and month (HyperLogLog++)."""
+def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct (pickup, dropoff) zone pairs per dataset and month (HLL sketches)."""
+    from tableload.operators.quality import approx_distinct
     t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
     pair = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(),
-                  F.struct("PULocationID", "DOLocationID"))
+                  F.concat_ws(",", "PULocationID", "DOLocationID"))
     return (t.groupBy("dataset", _month())
-            .agg(F.approx_count_distinct(pair, rsd).cast("double").alias("approx_pairs")))
+            .agg(approx_distinct(pair).cast("double").alias("approx_pairs")))
 
 
 def unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, spread over the cluster's cores when its scan has fewer splits.
+
+    A large table arrives in many splits and passes through unchanged; a
+    table stored as a single row group would otherwise type every line in
+    one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_yellow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw yellow lines, spread for per-line typing work."""
+    return spread(read_table(spark, tables_dir, "yellow_trip_rows"))
+
+
 def yellow_lenient(raw: DataFrame) -> DataFrame:
     """Yellow lines typed by name; failing values null.
 
@@ -48,7 +66,7 @@ def trips(spark: SparkSession, tables_dir: str, with_source: bool = False) -> Da
     trip columns; with ``with_source`` also ``file_name, line_no`` (null for
     green) and ``ehail_fee`` (null for yellow).
     """
-    yellow = yellow_lenient(read_table(spark, tables_dir, "yellow_trip_rows"))
+    yellow = yellow_lenient(read_yellow_lines(spark, tables_dir))
     green = nan_to_null_all(read_table(spark, tables_dir, "green_trips"))
     shared = [F.col(c).cast(t).alias(c) for c, t in SHARED_TRIP_COLUMNS]
     y_extra, g_extra = [], []
@@ -106,7 +124,7 @@ def lookup_ids(zones: DataFrame) -> DataFrame:
 
 
 # Largest dimension broadcast to every task; larger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

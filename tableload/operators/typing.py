@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableload.functions.values import NULL_TOKENS, STRING, TIMESTAMP, is_bad, typed_value
+from tableload.functions.values import NULL_TOKENS, STRING, TIMESTAMP, is_bad, is_missing, parse_as
 
 BAD = "_n_bad"
 
@@ -40,16 +40,26 @@ def apply_types(df: DataFrame, declared: Mapping[str, str],
     with missing-value tokens nulled, except those in ``keep``, which pass
     through untouched.  A failing value becomes null; ``_n_bad`` (int) counts
     such values per row when ``count_bad``.
+
+    Each field is parsed once: a first projection holds the parsed value and
+    a missing flag per field, a second derives the typed value and the
+    failure count from them.
     """
     check_declared(df.columns, declared)
-    out = []
-    for c in df.columns:
+    first, second, flags = [], [], []
+    for i, c in enumerate(df.columns):
         if c in keep:
-            out.append(F.col(f"`{c}`"))
-        elif c in declared:
-            out.append(typed_value(F.col(f"`{c}`"), declared[c], tokens).alias(c))
-        else:
-            out.append(typed_value(F.col(f"`{c}`"), STRING, tokens).alias(c))
+            first.append(F.col(f"`{c}`"))
+            second.append(F.col(f"`{c}`"))
+            continue
+        t = declared.get(c, STRING)
+        x = F.col(f"`{c}`")
+        first.append(is_missing(x, tokens).alias(f"_m{i}"))
+        first.append((x if t == STRING else parse_as(x, t)).alias(f"_p{i}"))
+        m, v = F.col(f"_m{i}"), F.col(f"_p{i}")
+        second.append(F.when(~m, v).cast(t).alias(c))
+        if t != STRING:
+            flags.append((~m & v.isNull()).cast("int"))
     if count_bad:
-        out.append(bad_count(df, declared, tokens).alias(BAD))
-    return df.select(*out)
+        second.append((sum(flags[1:], flags[0]) if flags else F.lit(0)).alias(BAD))
+    return df.select(*first).select(*second)

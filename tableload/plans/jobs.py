@@ -45,13 +45,23 @@ def read_month_exports(spark: SparkSession, output_root: str) -> DataFrame:
     return spark.read.parquet(f"{output_root.rstrip('/')}/month_*")
 
 
-def export_by_pickup_month(df: DataFrame, output_root: str, pickup_col: str) -> None:
+def export_by_pickup_month(df: DataFrame, output_root: str, pickup_col: str,
+                           files_per_month: int = 4) -> None:
     """Write rows to one folder per pickup year and month
     (``pickup_year=YYYY/pickup_month=M``), replacing only the months present
-    in ``df``; other months' folders stay as they are."""
+    in ``df``; other months' folders stay as they are.
+
+    Rows are laid out by month and a hash bucket of the whole row before the
+    write: each month gets at most ``files_per_month`` files, and a month
+    holding most of the rows is still written by that many tasks.  The
+    bucket is a pure function of the row, so a retried task writes the same
+    rows.
+    """
     out = df.withColumn("pickup_year", F.year(pickup_col).cast("int")) \
             .withColumn("pickup_month", F.month(pickup_col).cast("int"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_month))
+    (out.repartition("pickup_year", "pickup_month", bucket)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pickup_year", "pickup_month").parquet(output_root))
 
 

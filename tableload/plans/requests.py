@@ -41,19 +41,37 @@ def find_retries(requests: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Requests repeating an earlier one with the same arguments within the window.
 
     Requests with equal arguments (nulls equal, month as exact text) are
-    ordered by time then id; each request's predecessor in that order is the
-    closest earlier match, so a ``lag`` finds it without pairing every
-    request with every other.
+    ordered by time then id; a request's predecessor in that order is the
+    closest earlier match.  To keep one busy argument set from landing in a
+    single task, each set is cut into time buckets of ``window_seconds``: a
+    predecessor close enough to count lies in the same bucket (a ``lag``
+    there) or is the last request of the previous bucket (one row per bucket
+    joined to the next), so no request is ever paired with every other.
     """
     key = ["job", "target_table", "year", "month", "chunksize"]
-    w = Window.partitionBy(*key).orderBy("requested_at", "request_id")
-    prev = requests.select(
-        "request_id", "requested_at",
-        F.lag("request_id").over(w).alias("original_id"),
-        F.lag("requested_at").over(w).alias("_prev_at"))
-    gap = F.timestamp_diff("SECOND", F.col("_prev_at"), F.col("requested_at"))
-    return (prev.where(F.col("original_id").isNotNull() & (gap <= window_seconds))
-            .select("request_id", "original_id", gap.cast("bigint").alias("gap_seconds")))
+    r = requests.select(*key, "request_id", "requested_at",
+                        F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00")
+                                                 .cast("timestamp_ntz"), F.col("requested_at"))
+                                / window_seconds).alias("_b"))
+    w = Window.partitionBy(*key, "_b").orderBy("requested_at", "request_id")
+    r = r.select("*", F.lag("request_id").over(w).alias("_lag_id"),
+                 F.lag("requested_at").over(w).alias("_lag_at"))
+    last = (r.groupBy(*key, "_b")
+            .agg(F.max_by(F.struct("request_id", "requested_at"),
+                          F.struct("requested_at", "request_id")).alias("_last"))
+            .select(*[F.col(k).alias(f"_p_{k}") for k in key],
+                    (F.col("_b") + 1).alias("_p_b"), "_last"))
+    firsts = r.where(F.col("_lag_id").isNull())
+    cond = [firsts[k].eqNullSafe(last[f"_p_{k}"]) for k in key] + [firsts["_b"] == last["_p_b"]]
+    firsts = firsts.join(last, cond, "left").select(
+        "request_id", "requested_at", F.col("_last.request_id").alias("_lag_id"),
+        F.col("_last.requested_at").alias("_lag_at"))
+    both = r.where(F.col("_lag_id").isNotNull()).select(
+        "request_id", "requested_at", "_lag_id", "_lag_at").unionByName(firsts)
+    gap = F.timestamp_diff("SECOND", F.col("_lag_at"), F.col("requested_at"))
+    return (both.where(F.col("_lag_id").isNotNull() & (gap <= window_seconds))
+            .select("request_id", F.col("_lag_id").alias("original_id"),
+                    gap.cast("bigint").alias("gap_seconds")))
 
 
 def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:

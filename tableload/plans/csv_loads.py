@@ -242,18 +242,45 @@ def month_load_status(spark: SparkSession, source_root: str,
                       "n_rows", "n_bad", (F.col("n_bad") == 0).alias("loadable"))
 
 
+def scan_inferred(spark: SparkSession, root: str, name_glob: str | None = None,
+                  opts: CsvOptions = CsvOptions(), keep_positions: bool = False) -> DataFrame:
+    """CSV files with column types inferred from every row, in one aggregate:
+    tokens become null first; then bigint, double, boolean, else string."""
+    from tableload.operators.quality import cast_inferred, infer_types
+
+    raw = scan_csv_text(spark, root, name_glob, opts)
+    fields = [c for c in raw.columns if c not in (EXTRA, FILE, BLOCK, POS)]
+    types = {r["name"]: r["spark_type"] for r in infer_types(raw, fields).collect()}
+    typed = cast_inferred(raw, types, keep=(EXTRA, FILE, BLOCK, POS))
+    return typed if keep_positions else typed.drop(EXTRA, FILE, BLOCK, POS)
+
+
+def scan_typed(spark: SparkSession, root: str, name_glob: str | None,
+               declared: Mapping[str, str] | None = None,
+               opts: CsvOptions = CsvOptions()) -> DataFrame:
+    """CSV lines typed by column name, failing values null, with
+    ``file_name`` (relative to ``root``), ``index`` and ``_n_bad``.
+
+    A lazy scan for inspection; loads use ``stage_typed_csv`` so that
+    failures stop them before a target is written.  The line index is
+    computed on positions staged under the workspace folder, which stay
+    there while the result is in use.
+    """
+    staged = stage_typed_csv(spark, root, name_glob, declared or yellow_declared(), None, opts)
+    df = staged.frame(spark).drop(EXTRA)
+    out = with_row_index(df, keep_file=True)
+    return out.select(relative_name(FILE, root).alias("file_name"),
+                      *[c for c in out.columns if c != FILE])
+
+
 def load_lookup(spark: SparkSession, path: str, target: Target, index: bool = False,
                 staging: str | None = None, opts: CsvOptions = CsvOptions()) -> DataFrame:
     """Fully refresh ``target`` from an untyped CSV lookup, inferring column
     types from every row (tokens null first; bigint, double, boolean, else
     string).  With ``index``, a leading 0-based row position is kept.  Rows
     are staged before the target is replaced."""
-    from tableload.operators.quality import cast_inferred, infer_types
-
-    raw = scan_csv_text(spark, path, None, opts)
-    fields = [c for c in raw.columns if c not in (EXTRA, FILE, BLOCK, POS)]
-    types = {r["name"]: r["spark_type"] for r in infer_types(raw, fields).collect()}
-    typed = cast_inferred(raw, types, keep=(EXTRA, FILE, BLOCK, POS))
+    typed = scan_inferred(spark, path, None, opts, keep_positions=True)
+    fields = [c for c in typed.columns if c not in (EXTRA, FILE, BLOCK, POS)]
     obs = Observation("lookup_load")
     stage = new_folder(spark, "staging", staging)
     typed.observe(obs, F.count(EXTRA).alias("long")).write.parquet(stage)

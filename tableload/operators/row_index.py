@@ -47,3 +47,36 @@ def with_row_index(df: DataFrame, name: str = "index", keep_file: bool = False)
 def index_column_name(columns: list[str]) -> str:
     """``index``, or ``level_0`` when the data already has an ``index`` column."""
     return "level_0" if "index" in columns else "index"
+
+
+def split_stats(df: DataFrame, *extra) -> list:
+    """Per file split: ``_file, _block, _n, _first`` and any extra aggregates.
+
+    Collected to the driver, so use it only where the number of splits is
+    bounded (one micro-batch of files).
+    """
+    return (df.groupBy(FILE, BLOCK)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(POS).alias("_first"), *extra)
+            .collect())
+
+
+def with_row_index_from_stats(df: DataFrame, stats: list, name: str = "index",
+                              keep_file: bool = False) -> DataFrame:
+    """``with_row_index`` for a bounded set of splits whose ``split_stats``
+    are already known: each split's start is a literal map entry, so no join
+    or shuffle is needed."""
+    by_file: dict[str, list] = {}
+    for r in stats:
+        by_file.setdefault(r[FILE], []).append(r)
+    entries = []
+    for f, rows in by_file.items():
+        offset = 0
+        for r in sorted(rows, key=lambda x: x[BLOCK]):
+            entries += [F.lit(f"{f}\u0000{r[BLOCK]}"), F.lit(offset - r["_first"]).cast("bigint")]
+            offset += r["_n"]
+    data_cols = [c for c in df.columns if c not in BOOKKEEPING]
+    key = F.concat_ws("\u0000", F.col(FILE), F.col(BLOCK).cast("string"))
+    start = F.create_map(*entries)[key] if entries else F.lit(None).cast("bigint")
+    index = (start + F.col(POS)).cast("bigint").alias(name)
+    extra = [F.col(FILE)] if keep_file else []
+    return df.select(index, *extra, *[F.col(f"`{c}`") for c in data_cols])

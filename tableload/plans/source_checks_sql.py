@@ -3,20 +3,13 @@
 from __future__ import annotations
 
 from tableload.functions.trip_schema import YELLOW_FIELDS, yellow_declared
-from tableload.plans.trip_reports_sql import YELLOW_TYPED_SQL, _bad, _present, _typed
+from tableload.plans.trip_reports_sql import TOKENS_SQL, YELLOW_TYPED_SQL, _bad, _present, _typed
 
 _DECL = yellow_declared()
-_TOKENS_SQL = _present("x").split("NOT IN ", 1)[1][:-1]
 _FM = "regexp_extract(file_name, '([0-9]{4}-[0-9]{2})\\.[^/]*$', 1)"
 _PICK = _typed("tpep_pickup_datetime", "timestamp_ntz")
 
 
-def _unpivot(select: str, where: str) -> str:
-    return " UNION ALL ".join(
-        select.format(f=f, x=f) + " FROM yellow_trip_rows WHERE " + where.format(f=f, x=f)
-        for f in YELLOW_FIELDS)
-
-
 QUARANTINE_BAD_YELLOW_LINES_SQL = " UNION ALL ".join(
     f"SELECT file_name, line_no, '{f}' AS field, {f} AS raw_value FROM yellow_trip_rows "
     f"WHERE {_bad(f, _DECL[f])} = 1"
@@ -26,7 +19,7 @@ NULL_TOKEN_PROFILE_SQL = (
     "SELECT file_month, field, token, count(*) AS n_lines FROM ("
     + " UNION ALL ".join(
         f"SELECT {_FM} AS file_month, '{f}' AS field, {f} AS token FROM yellow_trip_rows "
-        f"WHERE {f} IS NULL OR {f} IN {_TOKENS_SQL}" for f in YELLOW_FIELDS)
+        f"WHERE {f} IS NULL OR {f} IN {TOKENS_SQL}" for f in YELLOW_FIELDS)
     + ") GROUP BY 1, 2, 3")
 
 LATE_YELLOW_LINES_SQL = f"""

@@ -11,11 +11,12 @@ from __future__ import annotations
 from tableload.functions.trip_schema import YELLOW_FIELDS, yellow_declared
 from tableload.functions.values import NULL_TOKENS
 
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+# The missing-value tokens as a SQL list: ('', 'NA', ...).
+TOKENS_SQL = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
 
 
 def _present(x: str) -> str:
-    return f"({x} IS NOT NULL AND {x} NOT IN ({_TOKENS}))"
+    return f"({x} IS NOT NULL AND {x} NOT IN {TOKENS_SQL})"
 
 
 def _typed(x: str, t: str) -> str:

@@ -72,17 +72,20 @@ def stage_typed_csv(spark: SparkSession, root: str, name_glob: str | None,
     typed = apply_types(raw, declared, tokens, keep=(EXTRA, FILE, BLOCK, POS))
     obs = Observation("csv_load")
     path = new_folder(spark, "staging", staging)
-    (typed.observe(obs, F.count(F.lit(1)).alias("rows"),
-                   F.coalesce(F.sum(BAD), F.lit(0)).alias("bad"),
-                   F.count(EXTRA).alias("long"))
-     .write.mode("errorifexists").parquet(path))
+    try:
+        (typed.observe(obs, F.count(F.lit(1)).alias("rows"),
+                       F.coalesce(F.sum(BAD), F.lit(0)).alias("bad"),
+                       F.count(EXTRA).alias("long"))
+         .write.mode("errorifexists").parquet(path))
+    except Exception:
+        remove_own_folder(spark, path)
+        raise
     m = obs.get
     return StagedCsv(path, int(m["rows"]), int(m["bad"]), int(m["long"]))
 
 
-def _fail_if_bad(spark: SparkSession, staged: StagedCsv) -> None:
+def _fail_if_bad(staged: StagedCsv) -> None:
     if staged.bad_values or staged.long_lines:
-        remove_own_folder(spark, staged.path)
         raise LoadError(f"{staged.bad_values} values fail their declared type and "
                         f"{staged.long_lines} lines hold more fields than the header; "
                         "target left unchanged")
@@ -101,17 +104,16 @@ def load_csv(spark: SparkSession, root: str, name_glob: str | None,
     """Load the matching CSV files into ``target`` (``replace`` or ``append``)
     and return the target's rows.  Any failing value fails the whole load and
     leaves the target as it was."""
-    staged = stage_typed_csv(spark, root, name_glob, declared, staging, opts)
-    _fail_if_bad(spark, staged)
-    df = staged.frame(spark)
-    out = _indexed(df) if index else df.drop(BAD, EXTRA, FILE, BLOCK, POS)
-    if mode == "replace":
-        replace_table(out, target)
-    elif mode == "append":
-        append_table(out, target)
-    else:
+    if mode not in ("replace", "append"):
         raise ValueError(f"mode must be replace or append, got {mode!r}")
-    remove_own_folder(spark, staged.path)
+    staged = stage_typed_csv(spark, root, name_glob, declared, staging, opts)
+    try:
+        _fail_if_bad(staged)
+        df = staged.frame(spark)
+        out = _indexed(df) if index else df.drop(BAD, EXTRA, FILE, BLOCK, POS)
+        (replace_table if mode == "replace" else append_table)(out, target)
+    finally:
+        remove_own_folder(spark, staged.path)
     return read_target(spark, target)
 
 
@@ -143,12 +145,14 @@ def append_month(spark: SparkSession, source_root: str, target: Target, year: in
     columns before the append (it cannot change values)."""
     staged = stage_typed_csv(spark, source_root, month_glob([(year, month)]),
                              yellow_declared(), staging)
-    _fail_if_bad(spark, staged)
-    out = _indexed(staged.frame(spark))
-    if reorder is not None:
-        out = reorder(out)
-    append_table(out, target)
-    remove_own_folder(spark, staged.path)
+    try:
+        _fail_if_bad(staged)
+        out = _indexed(staged.frame(spark))
+        if reorder is not None:
+            out = reorder(out)
+        append_table(out, target)
+    finally:
+        remove_own_folder(spark, staged.path)
     return read_target(spark, target)
 
 
@@ -167,18 +171,20 @@ def backfill_files(spark: SparkSession, source_root: str, target: Target,
     """
     declared = declared or yellow_declared()
     staged = stage_typed_csv(spark, source_root, name_glob, declared, staging)
-    df = staged.frame(spark)
-    per_file = (df.groupBy(FILE)
-                .agg((F.sum(BAD) + F.count(EXTRA)).alias("n_bad_values"))
-                .where(F.col("n_bad_values") > 0))
-    rows = _indexed(df, keep_file=True).join(per_file.select(FILE), FILE, "left_anti")
-    rows = rows.select(relative_name(FILE, source_root).alias("file_name"),
-                       *[c for c in rows.columns if c != FILE])
-    replace_table(rows, target)
-    rejected = per_file.select(relative_name(FILE, source_root).alias("file_name"),
-                               F.col("n_bad_values").cast("bigint"))
-    replace_table(rejected, rejected_target)
-    remove_own_folder(spark, staged.path)
+    try:
+        df = staged.frame(spark)
+        per_file = (df.groupBy(FILE)
+                    .agg((F.sum(BAD) + F.count(EXTRA)).alias("n_bad_values"))
+                    .where(F.col("n_bad_values") > 0))
+        rows = _indexed(df, keep_file=True).join(per_file.select(FILE), FILE, "left_anti")
+        rows = rows.select(relative_name(FILE, source_root).alias("file_name"),
+                           *[c for c in rows.columns if c != FILE])
+        replace_table(rows, target)
+        rejected = per_file.select(relative_name(FILE, source_root).alias("file_name"),
+                                   F.col("n_bad_values").cast("bigint"))
+        replace_table(rejected, rejected_target)
+    finally:
+        remove_own_folder(spark, staged.path)
     return read_target(spark, target), read_target(spark, rejected_target)
 
 
@@ -283,13 +289,14 @@ def load_lookup(spark: SparkSession, path: str, target: Target, index: bool = Fa
     fields = [c for c in typed.columns if c not in (EXTRA, FILE, BLOCK, POS)]
     obs = Observation("lookup_load")
     stage = new_folder(spark, "staging", staging)
-    typed.observe(obs, F.count(EXTRA).alias("long")).write.parquet(stage)
-    if int(obs.get["long"]):
+    try:
+        typed.observe(obs, F.count(EXTRA).alias("long")).write.parquet(stage)
+        if int(obs.get["long"]):
+            raise LoadError(f"{obs.get['long']} lines hold more fields than the header")
+        staged = spark.read.parquet(stage).drop(EXTRA)
+        out = with_row_index(staged, name=index_column_name(fields)) if index \
+            else staged.drop(FILE, BLOCK, POS)
+        replace_table(out, target)
+    finally:
         remove_own_folder(spark, stage)
-        raise LoadError(f"{obs.get['long']} lines hold more fields than the header")
-    staged = spark.read.parquet(stage).drop(EXTRA)
-    out = with_row_index(staged, name=index_column_name(fields)) if index \
-        else staged.drop(FILE, BLOCK, POS)
-    replace_table(out, target)
-    remove_own_folder(spark, stage)
     return read_target(spark, target)

@@ -1,7 +1,8 @@
 """Trip reports over the loaded yellow and green trips.
 
 Each report is a function ``(spark, tables_dir) -> DataFrame`` reading the
-source tables stored under ``tables_dir``.  Aggregates are plain ``groupBy``s,
+source tables stored under ``tables_dir``; pass ``source`` (a ``TripSource``)
+to report from an already typed history table instead.  Aggregates are plain ``groupBy``s,
 so Spark combines partial aggregates before the shuffle and a hot key (one
 pickup zone holds a tenth of all trips) never sends its rows to one task.
 Zone attributes come from the small, deduplicated zone dimension through a
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.functions.values import year_month
-from tableload.plans.trips import (GREEN, YELLOW, lookup_ids, read_table, small_side, trips,
-                                   zone_dimension)
+from tableload.plans.trips import (GREEN, YELLOW, TripSource, lookup_ids, read_table,
+                                   small_side, zone_dimension)
 
 
 def _month(c: str = "pickup_datetime") -> F.Column:
@@ -28,13 +29,18 @@ def _share(count_col: str, *partition: str) -> F.Column:
     return (F.col(count_col) / total).cast("double")
 
 
-def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return small_side(zone_dimension(read_table(spark, tables_dir, "taxi_zones")))
+def _src(spark: SparkSession, tables_dir: str, source: TripSource | None) -> TripSource:
+    return source or TripSource.from_tables(spark, tables_dir)
 
 
-def monthly_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _zones(src: TripSource) -> DataFrame:
+    return small_side(zone_dimension(src.zones()))
+
+
+def monthly_trip_counts(spark: SparkSession, tables_dir: str,
+                        source: TripSource | None = None) -> DataFrame:
     """Trips, passengers, distance and amount per dataset and pickup month."""
-    t = trips(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
     return (t.groupBy("dataset", _month())
             .agg(F.count(F.lit(1)).alias("n_trips"),
                  F.sum("passenger_count").cast("bigint").alias("n_passengers"),
@@ -42,19 +48,21 @@ def monthly_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum("total_amount").alias("total_amount")))
 
 
-def trips_per_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_per_pickup_zone(spark: SparkSession, tables_dir: str,
+                          source: TripSource | None = None) -> DataFrame:
     """Trips per pickup zone id and dataset, with the zone's share of the dataset."""
-    t = trips(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
     agg = t.groupBy("dataset", F.col("PULocationID").alias("zone_id")) \
         .agg(F.count(F.lit(1)).alias("n_trips"))
     return agg.select("dataset", "zone_id", "n_trips",
                       _share("n_trips", "dataset").alias("share"))
 
 
-def zone_enriched_green_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_enriched_green_trips(spark: SparkSession, tables_dir: str,
+                              source: TripSource | None = None) -> DataFrame:
     """Every green trip as stored plus pickup and dropoff borough and zone."""
-    green = read_table(spark, tables_dir, "green_trips")
-    z = _zones(spark, tables_dir)
+    green = _src(spark, tables_dir, source).green()
+    z = _zones(_src(spark, tables_dir, source))
     pu = z.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pu_borough"),
                   F.col("Zone").alias("pu_zone"))
     do = z.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("do_borough"),
@@ -64,9 +72,10 @@ def zone_enriched_green_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select(*green.columns, "pu_borough", "pu_zone", "do_borough", "do_zone")
 
 
-def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_trip_summary(spark: SparkSession, tables_dir: str,
+                       source: TripSource | None = None) -> DataFrame:
     """Per dataset and pickup date: trips, fares, tips, totals and mean distance."""
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull())
     return (t.groupBy("dataset", F.to_date("pickup_datetime").alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("n_trips"),
                  F.sum("fare_amount").alias("total_fare"),
@@ -75,28 +84,31 @@ def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("trip_distance").alias("avg_distance")))
 
 
-def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, tables_dir: str,
+                         source: TripSource | None = None) -> DataFrame:
     """Pickups per dataset, weekday (1 Monday to 7 Sunday) and hour of day."""
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull())
     return (t.groupBy("dataset",
                       (F.weekday("pickup_datetime") + 1).cast("int").alias("weekday"),
                       F.hour("pickup_datetime").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_trips")))
 
 
-def revenue_by_borough_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_borough_month(spark: SparkSession, tables_dir: str,
+                             source: TripSource | None = None) -> DataFrame:
     """Trips and total amount per pickup borough, dataset and pickup month."""
-    t = trips(spark, tables_dir)
-    z = _zones(spark, tables_dir).select(F.col("LocationID").alias("_id"),
+    t = _src(spark, tables_dir, source).trips()
+    z = _zones(_src(spark, tables_dir, source)).select(F.col("LocationID").alias("_id"),
                                          F.col("Borough").alias("borough"))
     j = t.join(z, t["PULocationID"] == z["_id"], "left")
     return (j.groupBy("dataset", "borough", _month())
             .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("total_amount")))
 
 
-def top_pickup_zones_per_month(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_pickup_zones_per_month(spark: SparkSession, tables_dir: str, k: int = 10,
+                               source: TripSource | None = None) -> DataFrame:
     """The ``k`` busiest pickup zones of each dataset and pickup month."""
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull()
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull()
                                        & F.col("PULocationID").isNotNull())
     agg = (t.groupBy("dataset", _month(), F.col("PULocationID").alias("zone_id"))
            .agg(F.count(F.lit(1)).alias("n_trips")))
@@ -106,17 +118,19 @@ def top_pickup_zones_per_month(spark: SparkSession, tables_dir: str, k: int = 10
             .select("dataset", "pickup_month", "rank", "zone_id", "n_trips"))
 
 
-def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_type_mix(spark: SparkSession, tables_dir: str,
+                     source: TripSource | None = None) -> DataFrame:
     """Share of trips by payment type per dataset and pickup month."""
-    t = trips(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
     agg = t.groupBy("dataset", _month(), "payment_type").agg(F.count(F.lit(1)).alias("n_trips"))
     return agg.select("dataset", "pickup_month", "payment_type", "n_trips",
                       _share("n_trips", "dataset", "pickup_month").alias("share"))
 
 
-def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_pair_flows(spark: SparkSession, tables_dir: str,
+                    source: TripSource | None = None) -> DataFrame:
     """Trips, mean distance and mean total per pickup/dropoff zone pair and dataset."""
-    t = trips(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
     return (t.groupBy("dataset", F.col("PULocationID").alias("pu_zone_id"),
                       F.col("DOLocationID").alias("do_zone_id"))
             .agg(F.count(F.lit(1)).alias("n_trips"),
@@ -124,10 +138,11 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("total_amount").alias("avg_total")))
 
 
-def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def borough_flow_matrix(spark: SparkSession, tables_dir: str,
+                        source: TripSource | None = None) -> DataFrame:
     """Trips between pickup and dropoff boroughs per dataset."""
-    t = trips(spark, tables_dir)
-    z = _zones(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
+    z = _zones(_src(spark, tables_dir, source))
     pu = z.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pu_borough"))
     do = z.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("do_borough"))
     j = (t.join(pu, t["PULocationID"] == pu["_pu"], "left")
@@ -136,10 +151,11 @@ def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_trips"))
 
 
-def airport_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_trip_counts(spark: SparkSession, tables_dir: str,
+                        source: TripSource | None = None) -> DataFrame:
     """Trips, airport pickups and airport dropoffs per dataset and pickup month."""
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
-    z = _zones(spark, tables_dir).select(
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull())
+    z = _zones(_src(spark, tables_dir, source)).select(
         F.col("LocationID").alias("_id"),
         (F.coalesce(F.col("service_zone"), F.lit("")) == "Airport").alias("_air"))
     pu = z.select(F.col("_id").alias("_pu"), F.col("_air").alias("_pu_air"))
@@ -152,9 +168,10 @@ def airport_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(F.col("_do_air"), 1)).alias("n_airport_dropoffs")))
 
 
-def month_over_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def month_over_month_trips(spark: SparkSession, tables_dir: str,
+                           source: TripSource | None = None) -> DataFrame:
     """Monthly trips per dataset with the change from the previous calendar month."""
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull())
     agg = (t.groupBy("dataset", _month(),
                      (F.year("pickup_datetime") * 12 + F.month("pickup_datetime")).alias("_m"))
            .agg(F.count(F.lit(1)).alias("n_trips")))
@@ -166,9 +183,10 @@ def month_over_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(p != 0, 100.0 * (F.col("n_trips") - p) / p).alias("pct_change"))
 
 
-def tip_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tip_share_by_month(spark: SparkSession, tables_dir: str,
+                       source: TripSource | None = None) -> DataFrame:
     """Tip as a share of fare for card-paid trips per dataset and pickup month."""
-    t = trips(spark, tables_dir).where(
+    t = _src(spark, tables_dir, source).trips().where(
         F.col("pickup_datetime").isNotNull() & (F.col("payment_type") == 1)
         & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
     agg = (t.groupBy("dataset", _month())
@@ -177,24 +195,27 @@ def tip_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("tip_share", F.col("total_tip") / F.col("total_fare"))
 
 
-def passenger_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passenger_count_distribution(spark: SparkSession, tables_dir: str,
+                                 source: TripSource | None = None) -> DataFrame:
     """Trips per passenger count (unknown included) and dataset, with shares."""
-    t = trips(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
     agg = t.groupBy("dataset", "passenger_count").agg(F.count(F.lit(1)).alias("n_trips"))
     return agg.select("dataset", "passenger_count", "n_trips",
                       _share("n_trips", "dataset").alias("share"))
 
 
-def vendor_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vendor_month_summary(spark: SparkSession, tables_dir: str,
+                         source: TripSource | None = None) -> DataFrame:
     """Trips and revenue per provider, dataset and pickup month."""
-    t = trips(spark, tables_dir)
+    t = _src(spark, tables_dir, source).trips()
     return (t.groupBy("dataset", "VendorID", _month())
             .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("total_amount")))
 
 
-def zone_daily_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_daily_pickups(spark: SparkSession, tables_dir: str,
+                       source: TripSource | None = None) -> DataFrame:
     """Pickups per zone and day, yellow and green side by side."""
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull()
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull()
                                        & F.col("PULocationID").isNotNull())
     return (t.groupBy(F.col("PULocationID").alias("zone_id"),
                       F.to_date("pickup_datetime").alias("pickup_date"))
@@ -202,13 +223,14 @@ def zone_daily_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(F.col("dataset") == GREEN, 1)).alias("n_green")))
 
 
-def rolling_weekly_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rolling_weekly_trips(spark: SparkSession, tables_dir: str,
+                         source: TripSource | None = None) -> DataFrame:
     """Daily trips with a trailing seven-calendar-day total per dataset.
 
     The window runs over the daily aggregate (one row per dataset and day),
     never over trips.
     """
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull())
     daily = (t.groupBy("dataset", F.to_date("pickup_datetime").alias("pickup_date"))
              .agg(F.count(F.lit(1)).alias("n_trips")))
     day = F.datediff("pickup_date", F.lit("1970-01-01").cast("date"))
@@ -218,13 +240,14 @@ def rolling_weekly_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_distance_quantiles(spark: SparkSession, tables_dir: str,
-                            accuracy: int = 10000) -> DataFrame:
+                            accuracy: int = 10000,
+        source: TripSource | None = None) -> DataFrame:
     """Approximate p50, p90 and p99 of trip distance per dataset and pickup month.
 
     ``percentile_approx`` keeps a mergeable sketch per group; its rank error is
     at most ``1/accuracy`` of the group's values.
     """
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull()
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull()
                                        & F.col("trip_distance").isNotNull())
     q = F.percentile_approx("trip_distance", [0.5, 0.9, 0.99], accuracy)
     return (t.groupBy("dataset", _month())
@@ -233,28 +256,31 @@ def trip_distance_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str,
+                               source: TripSource | None = None) -> DataFrame:
     """Estimated distinct (pickup, dropoff) zone pairs per dataset and month (HLL sketches)."""
     from tableload.operators.quality import approx_distinct
-    t = trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    t = _src(spark, tables_dir, source).trips().where(F.col("pickup_datetime").isNotNull())
     pair = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(),
                   F.concat_ws(",", "PULocationID", "DOLocationID"))
     return (t.groupBy("dataset", _month())
             .agg(approx_distinct(pair).cast("double").alias("approx_pairs")))
 
 
-def unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unified_trips(spark: SparkSession, tables_dir: str,
+                  source: TripSource | None = None) -> DataFrame:
     """Yellow and green trips in one table with shared names and types."""
-    return trips(spark, tables_dir)
+    return _src(spark, tables_dir, source).trips()
 
 
-def unknown_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unknown_zone_ids(spark: SparkSession, tables_dir: str,
+                     source: TripSource | None = None) -> DataFrame:
     """Zone ids used by trips but absent from the lookup, with their trip counts.
 
     Trips are aggregated per id first; only the aggregate meets the lookup.
     """
-    t = trips(spark, tables_dir)
-    ids = small_side(lookup_ids(read_table(spark, tables_dir, "taxi_zones")))
+    t = _src(spark, tables_dir, source).trips()
+    ids = small_side(lookup_ids(_src(spark, tables_dir, source).zones()))
     per_role = [
         t.where(F.col(c).isNotNull()).groupBy("dataset", F.col(c).alias("zone_id"))
         .agg(F.count(F.lit(1)).alias("n_trips")).select(
@@ -264,10 +290,11 @@ def unknown_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.join(ids, "zone_id", "left_anti").select("dataset", "role", "zone_id", "n_trips")
 
 
-def invalid_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invalid_trip_report(spark: SparkSession, tables_dir: str,
+                        source: TripSource | None = None) -> DataFrame:
     """Trips breaking plausibility rules, counted per rule, dataset and pickup month."""
-    t = trips(spark, tables_dir)
-    ids = small_side(lookup_ids(read_table(spark, tables_dir, "taxi_zones")))
+    t = _src(spark, tables_dir, source).trips()
+    ids = small_side(lookup_ids(_src(spark, tables_dir, source).zones()))
     pu = ids.select(F.col("zone_id").alias("_pu"), F.lit(True).alias("_pu_ok"))
     do = ids.select(F.col("zone_id").alias("_do"), F.lit(True).alias("_do_ok"))
     j = (t.join(pu, t["PULocationID"] == pu["_pu"], "left")
@@ -288,9 +315,10 @@ def invalid_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fare_total_mismatch(spark: SparkSession, tables_dir: str,
-                        tolerance: float = 0.005) -> DataFrame:
+                        tolerance: float = 0.005,
+        source: TripSource | None = None) -> DataFrame:
     """Trips whose total differs from the sum of its charges by more than ``tolerance``."""
-    t = trips(spark, tables_dir, with_source=True)
+    t = _src(spark, tables_dir, source).trips(with_source=True)
     parts = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
              "improvement_surcharge", "congestion_surcharge"]
     s = F.lit(0.0)
@@ -304,10 +332,11 @@ def fare_total_mismatch(spark: SparkSession, tables_dir: str,
                    & (F.abs(F.col("total_amount") - F.col("component_sum")) > tolerance)))
 
 
-def trip_speed_outliers(spark: SparkSession, tables_dir: str, max_mph: float = 100.0) -> DataFrame:
+def trip_speed_outliers(spark: SparkSession, tables_dir: str, max_mph: float = 100.0,
+                        source: TripSource | None = None) -> DataFrame:
     """Trips with positive distance whose duration is not positive or whose
     implied speed exceeds ``max_mph``."""
-    t = trips(spark, tables_dir, with_source=True).where(
+    t = _src(spark, tables_dir, source).trips(with_source=True).where(
         F.col("trip_distance").isNotNull() & F.col("pickup_datetime").isNotNull()
         & F.col("dropoff_datetime").isNotNull() & (F.col("trip_distance") > 0))
     micros = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
@@ -319,13 +348,14 @@ def trip_speed_outliers(spark: SparkSession, tables_dir: str, max_mph: float = 1
             .where((F.col("duration_min") <= 0) | (F.col("mph") > max_mph)))
 
 
-def top_trips_by_distance(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+def top_trips_by_distance(spark: SparkSession, tables_dir: str, n: int = 100,
+                          source: TripSource | None = None) -> DataFrame:
     """The ``n`` longest yellow trips by distance; ties by file and line.
 
     ``orderBy(...).limit(n)`` plans as a per-partition top-n merged once, so
     no task sorts all trips.
     """
-    t = trips(spark, tables_dir, with_source=True).where(
+    t = _src(spark, tables_dir, source).trips(with_source=True).where(
         (F.col("dataset") == YELLOW) & F.col("trip_distance").isNotNull())
     top = (t.select("file_name", "line_no", "trip_distance", "pickup_datetime",
                     "dropoff_datetime")
@@ -335,15 +365,17 @@ def top_trips_by_distance(spark: SparkSession, tables_dir: str, n: int = 100) ->
                       "trip_distance", "pickup_datetime", "dropoff_datetime")
 
 
-def clean_zone_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_zone_dimension(spark: SparkSession, tables_dir: str,
+                         source: TripSource | None = None) -> DataFrame:
     """One row per zone id of the raw lookup, first stored row winning."""
-    return zone_dimension(read_table(spark, tables_dir, "taxi_zones"))
+    return zone_dimension(_src(spark, tables_dir, source).zones())
 
 
-def zone_lookup_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_lookup_issues(spark: SparkSession, tables_dir: str,
+                       source: TripSource | None = None) -> DataFrame:
     """Repeated ids, conflicting rows, missing values and stray spaces in the lookup."""
     from tableload.functions.values import is_missing
-    zones = read_table(spark, tables_dir, "taxi_zones")
+    zones = _src(spark, tables_dir, source).zones()
     fields = ["Borough", "Zone", "service_zone"]
     all_fields = ["LocationID", *fields]
     missing = F.greatest(*[is_missing(F.col(c)) for c in all_fields])
@@ -378,7 +410,8 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_green_trips(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
-                       seed: int = 20210101) -> DataFrame:
+                       seed: int = 20210101,
+        source: TripSource | None = None) -> DataFrame:
     """A reproducible Bernoulli sample of green trips: each row kept with
     probability ``fraction``; the same seed and input give the same rows."""
     return read_table(spark, tables_dir, "green_trips").sample(

@@ -67,7 +67,14 @@ def trips(spark: SparkSession, tables_dir: str, with_source: bool = False) -> Da
     green) and ``ehail_fee`` (null for yellow).
     """
     yellow = yellow_lenient(read_yellow_lines(spark, tables_dir))
-    green = nan_to_null_all(read_table(spark, tables_dir, "green_trips"))
+    green = read_table(spark, tables_dir, "green_trips")
+    return unify_trips(yellow, green, with_source)
+
+
+def unify_trips(yellow: DataFrame, green: DataFrame, with_source: bool = False) -> DataFrame:
+    """Stack typed yellow lines (``file_name, line_no`` and the typed fields)
+    and green trips under shared names; green NaN becomes null."""
+    green = nan_to_null_all(green)
     shared = [F.col(c).cast(t).alias(c) for c, t in SHARED_TRIP_COLUMNS]
     y_extra, g_extra = [], []
     if with_source:
@@ -136,3 +143,36 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+class TripSource:
+    """Where reports take trips and zones from.
+
+    ``from_tables`` types the raw yellow lines on the fly; ``from_history``
+    reads a typed yellow history table (as ``load_yellow_lenient`` writes it:
+    ``file_name, index`` and the typed fields), so a report does not repeat
+    the typing of every raw field.
+    """
+
+    def __init__(self, yellow_typed, green: DataFrame, zones: DataFrame):
+        self._yellow, self._green, self._zones = yellow_typed, green, zones
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables_dir: str) -> "TripSource":
+        return cls(lambda: yellow_lenient(read_yellow_lines(spark, tables_dir)),
+                   read_table(spark, tables_dir, "green_trips"),
+                   read_table(spark, tables_dir, "taxi_zones"))
+
+    @classmethod
+    def from_history(cls, history: DataFrame, green: DataFrame, zones: DataFrame) -> "TripSource":
+        typed = history.withColumn("line_no", F.col("index") + 1)
+        return cls(lambda: typed, green, zones)
+
+    def trips(self, with_source: bool = False) -> DataFrame:
+        return unify_trips(self._yellow(), self._green, with_source)
+
+    def green(self) -> DataFrame:
+        return self._green
+
+    def zones(self) -> DataFrame:
+        return self._zones

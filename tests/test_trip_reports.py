@@ -27,3 +27,18 @@ def test_report_matches_sql(spark, name, dataset):
     df = getattr(R, name)(spark, tables)
     cols, rows = duck_rows(tables, getattr(Q, name.upper() + "_SQL"))
     assert_same_rows(df, cols, rows)
+
+
+@pytest.mark.parametrize("name", ["monthly_trip_counts", "revenue_by_borough_month",
+                                  "trip_speed_outliers", "top_trips_by_distance",
+                                  "invalid_trip_report"])
+def test_reports_from_typed_history_match(spark, name):
+    from tableload.plans.source_checks import load_yellow_lenient
+    from tableload.plans.trips import TripSource, read_table
+    tables = os.path.join(data_root(), "odd")
+    history = load_yellow_lenient(spark, tables, "history_for_reports")
+    source = TripSource.from_history(history, read_table(spark, tables, "green_trips"),
+                                     read_table(spark, tables, "taxi_zones"))
+    from_history = getattr(R, name)(spark, tables, source=source)
+    cols, rows = duck_rows(tables, getattr(Q, name.upper() + "_SQL"))
+    assert_same_rows(from_history, cols, rows)

@@ -27,9 +27,16 @@ def check_declared(columns: list[str], declared: Mapping[str, str]) -> None:
 def bad_count(df: DataFrame, declared: Mapping[str, str],
               tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """int column: how many of the row's declared fields fail their type."""
-    flags = [is_bad(F.col(f"`{c}`"), t, tokens).cast("int")
-             for c, t in declared.items() if c in df.columns and t != STRING]
-    return sum(flags[1:], flags[0]) if flags else F.lit(0)
+    key = (tuple(c for c in declared if c in df.columns), tuple(sorted(declared.items())),
+           tuple(tokens))
+    if key not in _BAD_COUNTS:
+        flags = [is_bad(F.col(f"`{c}`"), declared[c], tokens).cast("int")
+                 for c in key[0] if declared[c] != STRING]
+        _BAD_COUNTS[key] = sum(flags[1:], flags[0]) if flags else F.lit(0)
+    return _BAD_COUNTS[key]
+
+
+_BAD_COUNTS: dict[tuple, Column] = {}
 
 
 def apply_types(df: DataFrame, declared: Mapping[str, str],
@@ -46,8 +53,26 @@ def apply_types(df: DataFrame, declared: Mapping[str, str],
     failure count from them.
     """
     check_declared(df.columns, declared)
+    key = (tuple(df.columns), tuple(sorted(declared.items())), tuple(tokens), count_bad,
+           tuple(keep))
+    if key not in _PROJECTIONS:
+        _PROJECTIONS[key] = _typing_projection(df.columns, declared, tokens, count_bad, keep)
+    first, second = _PROJECTIONS[key]
+    return df.select(*first).select(*second)
+
+
+# Built projections by input columns and declared types.  Column expressions
+# are unresolved until used, so one built list serves every DataFrame (every
+# stream batch) with those columns, instead of rebuilding hundreds of
+# expression nodes each time.
+_PROJECTIONS: dict[tuple, tuple[list[Column], list[Column]]] = {}
+
+
+def _typing_projection(columns: list[str], declared: Mapping[str, str],
+                       tokens: tuple[str, ...], count_bad: bool,
+                       keep: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
     first, second, flags = [], [], []
-    for i, c in enumerate(df.columns):
+    for i, c in enumerate(columns):
         if c in keep:
             first.append(F.col(f"`{c}`"))
             second.append(F.col(f"`{c}`"))
@@ -62,4 +87,4 @@ def apply_types(df: DataFrame, declared: Mapping[str, str],
             flags.append((~m & v.isNull()).cast("int"))
     if count_bad:
         second.append((sum(flags[1:], flags[0]) if flags else F.lit(0)).alias(BAD))
-    return df.select(*first).select(*second)
+    return first, second

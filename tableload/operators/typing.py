@@ -58,33 +58,35 @@ def apply_types(df: DataFrame, declared: Mapping[str, str],
     if key not in _PROJECTIONS:
         _PROJECTIONS[key] = _typing_projection(df.columns, declared, tokens, count_bad, keep)
     first, second = _PROJECTIONS[key]
-    return df.select(*first).select(*second)
+    return (df.select(*[c.alias(n) for n, c in first])
+            .select(*[c.alias(n) for n, c in second]))
 
 
-# Built projections by input columns and declared types.  Column expressions
-# are unresolved until used, so one built list serves every DataFrame (every
-# stream batch) with those columns, instead of rebuilding hundreds of
-# expression nodes each time.
-_PROJECTIONS: dict[tuple, tuple[list[Column], list[Column]]] = {}
+# Built projections by input columns and declared types, as (name,
+# unaliased expression) pairs.  Column expressions are unresolved until used,
+# so one built list serves every DataFrame (every stream batch) with those
+# columns instead of rebuilding hundreds of expression nodes each time; names
+# are attached per use, so each DataFrame gets its own output attributes.
+_PROJECTIONS: dict[tuple, tuple[list, list]] = {}
 
 
 def _typing_projection(columns: list[str], declared: Mapping[str, str],
                        tokens: tuple[str, ...], count_bad: bool,
-                       keep: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
+                       keep: tuple[str, ...]) -> tuple[list, list]:
     first, second, flags = [], [], []
     for i, c in enumerate(columns):
         if c in keep:
-            first.append(F.col(f"`{c}`"))
-            second.append(F.col(f"`{c}`"))
+            first.append((c, F.col(f"`{c}`")))
+            second.append((c, F.col(f"`{c}`")))
             continue
         t = declared.get(c, STRING)
         x = F.col(f"`{c}`")
-        first.append(is_missing(x, tokens).alias(f"_m{i}"))
-        first.append((x if t == STRING else parse_as(x, t)).alias(f"_p{i}"))
+        first.append((f"_m{i}", is_missing(x, tokens)))
+        first.append((f"_p{i}", x if t == STRING else parse_as(x, t)))
         m, v = F.col(f"_m{i}"), F.col(f"_p{i}")
-        second.append(F.when(~m, v).cast(t).alias(c))
+        second.append((c, F.when(~m, v).cast(t)))
         if t != STRING:
             flags.append((~m & v.isNull()).cast("int"))
     if count_bad:
-        second.append((sum(flags[1:], flags[0]) if flags else F.lit(0)).alias(BAD))
+        second.append((BAD, sum(flags[1:], flags[0]) if flags else F.lit(0)))
     return first, second

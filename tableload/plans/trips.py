@@ -32,10 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     table stored as a single row group would otherwise type every line in
     one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_yellow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

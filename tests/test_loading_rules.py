@@ -193,3 +193,24 @@ def test_export_month_writes_only_its_month(spark, scratch_dir):
     for bad in ("13", "0", "feb", ""):
         with pytest.raises(ValueError):
             jobs.export_month(df, bad, root)
+
+
+def test_nanosecond_parquet_times_read_as_micros(spark, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tableload.sources.parquet import scan_parquet
+    ns = [1_600_000_000_123_456_789, -1_500, None]
+    pq.write_table(pa.table({"k": [1, 2, 3], "ts": pa.array(ns, type=pa.timestamp("ns"))}),
+                   f"{scratch_dir}/ns.parquet", coerce_timestamps=None, version="2.6")
+    try:
+        df = scan_parquet(spark, f"{scratch_dir}/ns.parquet", nanos_columns=["ts"])
+        assert df.dtypes == [("k", "bigint"), ("ts", "timestamp_ntz")]
+        got = sorted((r.k, r.ts) for r in df.collect())
+        epoch = dt.datetime(1970, 1, 1)
+        assert got == [(1, epoch + dt.timedelta(seconds=1_600_000_000, microseconds=123_456)),
+                       (2, epoch - dt.timedelta(microseconds=2)), (3, None)]
+    finally:
+        spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")

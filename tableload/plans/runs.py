@@ -94,3 +94,17 @@ def stage_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_folder(spark, "remote-report")
     report.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def monthly_counts_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trip counts read from the typed yellow history table.
+
+    The raw lines are typed once into the history table; the report then
+    reads typed columns instead of parsing every raw field again.
+    """
+    from tableload.plans.trip_reports import monthly_trip_counts
+    from tableload.plans.trips import TripSource
+    history = lenient_yellow_history(spark, tables_dir)
+    source = TripSource.from_history(history, read_table(spark, tables_dir, "green_trips"),
+                                     read_table(spark, tables_dir, "taxi_zones"))
+    return monthly_trip_counts(spark, tables_dir, source=source)

@@ -30,3 +30,10 @@ def test_step_matches_sql(spark, fn, sql, dataset):
     tables = os.path.join(data_root(), dataset)
     cols, rows = duck_rows(tables, sql)
     assert_same_rows(fn(spark, tables), cols, rows)
+
+
+def test_history_based_counts_match_sql(spark):
+    from tableload.plans.trip_reports_sql import MONTHLY_TRIP_COUNTS_SQL
+    tables = os.path.join(data_root(), "odd")
+    cols, rows = duck_rows(tables, MONTHLY_TRIP_COUNTS_SQL)
+    assert_same_rows(runs.monthly_counts_from_history(spark, tables), cols, rows)

@@ -36,7 +36,8 @@ TOKENIZER = "word_bpe_49k.json"
 #: Tokens after which a task starts its next file; a document is never split.
 FILE_TOKENS = 1 << 24
 #: Characters of text cut into tokens at once.
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 24
+WORDS_PER_CALL = 2000
 
 
 def encode_file(doc_ids: Sequence[int | None], lengths: np.ndarray, tokens: np.ndarray) -> bytes:
@@ -111,23 +112,43 @@ class TokenFile:
         return below
 
 
-def tokenize(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all ``words`` in a row and the number in each.
+
+    Words are encoded many at a time, parted by one of the tokenizer's own
+    special tokens, which is cheaper than one call's work for each.
+    """
+    marks = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items()
+             if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
+    if not marks or any(marks[0][1] in w for w in words):
+        each = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
+    mark, text = marks[0]
+    joined = [text.join([*words[i:i + WORDS_PER_CALL], ""]) for i in range(0, len(words), WORDS_PER_CALL)]
+    found = np.concatenate([np.zeros(0, np.uint32), *(
+        np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False))])
+    ends = np.flatnonzero(found == mark)
+    return found[found != mark], np.diff(ends, prepend=-1) - 1
+
+
+def tokenize(tokenizer, texts: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all ``texts`` in a row and the number in each; null is empty.
 
     Only for tokenizers that neither keep white space nor join what it parts:
-    each distinct run of other characters is then encoded once.
+    each distinct run of other characters is then encoded once.  ``any_case``
+    says that the tokenizer itself puts text in lower case.
     """
-    runs = pc.split_pattern_regex(pc.fill_null(texts, ""), r"[\t-\r ]+")
+    texts = pc.fill_null(texts, "")
+    if any_case and not pc.any(pc.match_substring(texts, "<")).as_py():  # special tokens keep their case
+        texts = pc.ascii_lower(texts)
+    runs = pc.ascii_split_whitespace(texts)
     words = runs.flatten().dictionary_encode()
     codes = words.indices.to_numpy()
-    each = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(),
-                                                       add_special_tokens=False)]
-    sizes = np.fromiter(map(len, each), np.int64, len(each))
-    known = np.fromiter((i for ids in each for i in ids), np.uint32, int(sizes.sum()))
+    known, sizes = _encode_words(tokenizer, words.dictionary.to_pylist())
     first = np.cumsum(sizes) - sizes
     length = sizes[codes]
     ends = np.cumsum(length)
-    at = np.arange(int(length.sum())) + np.repeat(first[codes] - (ends - length), length)
+    at = np.arange(int(length.sum()), dtype=np.int64) + np.repeat(first[codes] - (ends - length), length)
     bounds = np.concatenate([[0], ends])[runs.offsets.to_numpy() - runs.offsets[0].as_py()]
     return known[at], np.diff(bounds)
 

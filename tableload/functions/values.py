@@ -23,12 +23,12 @@ NULL_TOKENS: tuple[str, ...] = (
 )
 
 # Text shapes accepted for each declared type.
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 INTEGER_DIGITS = r"^([+-]?[0-9]+)"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-BOOLEAN_PATTERN = r"^(?i)(true|false)$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+BOOLEAN_PATTERN = r"^(?i)(true|false)\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Declared types a loader understands.
 BIGINT, DOUBLE, STRING, TIMESTAMP = "bigint", "double", "string", "timestamp_ntz"

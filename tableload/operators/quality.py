@@ -78,7 +78,8 @@ def schema_report(df: DataFrame) -> DataFrame:
     rows = []
     for i, f in enumerate(df.schema.fields):
         t = f.dataType.simpleString()
-        rows.append((i, f.name, t, SQL_TYPES.get(t, "TEXT")))
+        sql = t.replace("decimal", "NUMERIC") if t.startswith("decimal") else SQL_TYPES.get(t, "TEXT")
+        rows.append((i, f.name, t, sql))
     return df.sparkSession.createDataFrame(
         rows, "position int, name string, spark_type string, sql_type string")
 

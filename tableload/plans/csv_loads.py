@@ -16,18 +16,19 @@ the line index is computed from stable staged data.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from urllib.parse import urlparse
+from dataclasses import dataclass, replace
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.functions.trip_schema import yellow_declared
-from tableload.functions.values import NULL_TOKENS
+from tableload.functions.values import NULL_TOKENS, TIMESTAMP
 from tableload.operators.row_index import index_column_name, with_row_index
 from tableload.operators.typing import BAD, apply_types
-from tableload.sinks.targets import (Target, append_table, new_folder, read_target,
+from tableload.sinks.targets import (JdbcTarget, Target, append_table, new_folder, read_target,
                                      remove_own_folder, replace_table)
 from tableload.sources.csv import BLOCK, EXTRA, FILE, POS, CsvOptions, scan_csv_text
 from tableload.sources.files import month_glob
@@ -53,10 +54,10 @@ class StagedCsv:
 def relative_name(file_col: Column | str, root: str) -> Column:
     """A file's path relative to the scanned root, e.g. ``yellow/b000/x.csv.gz``."""
     base = urlparse(root).path.rstrip("/") if "://" in root or root.startswith("file:") \
-        else root.rstrip("/")
+        else os.path.abspath(root)
     c = F.col(file_col) if isinstance(file_col, str) else file_col
     return F.regexp_extract(c, "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?"
-                            + _regex_literal(base) + "/(.*)$", 1)
+                            + f"(?:{_regex_literal(base)}|{_regex_literal(quote(base))})/(.*)$", 1)
 
 
 def _regex_literal(text: str) -> str:
@@ -68,7 +69,8 @@ def stage_typed_csv(spark: SparkSession, root: str, name_glob: str | None,
                     opts: CsvOptions = CsvOptions(),
                     tokens: tuple[str, ...] = NULL_TOKENS) -> StagedCsv:
     """Scan, type and stage the matching CSV files in one pass."""
-    raw = scan_csv_text(spark, root, name_glob, opts)
+    times = [c for c, t in declared.items() if t == TIMESTAMP]
+    raw = scan_csv_text(spark, root, name_glob, opts, required=times)
     typed = apply_types(raw, declared, tokens, keep=(EXTRA, FILE, BLOCK, POS))
     obs = Observation("csv_load")
     path = new_folder(spark, "staging", staging)
@@ -126,6 +128,8 @@ def load_monthly_csv(spark: SparkSession, source_root: str, target: Target,
     never changes the result."""
     if chunksize is None or chunksize <= 0:
         raise ValueError("chunksize must be positive")
+    if isinstance(target, JdbcTarget):
+        target = replace(target, properties=target.properties | {"batchsize": str(chunksize)})
     return load_csv(spark, source_root, month_glob([(year, month)]),
                     yellow_declared(), target, "replace", True, staging)
 
@@ -204,7 +208,7 @@ def preview_files(spark: SparkSession, source_root: str, name_glob: str | None,
     heads = read_head_records(list_files(spark, source_root, name_glob), max(n, 0))
     text = heads.select(
         relative_name("path", source_root).alias("file_name"), "index",
-        *[F.element_at("record", F.array_position("header", c).cast("int")).alias(c)
+        *[F.try_element_at("record", F.nullif(F.array_position("header", F.lit(c)), F.lit(0)).cast("int")).alias(c)
           for c in names])
     typed = apply_types(text, declared, keep=("file_name", "index"))
     bad = F.when(F.col(BAD) > 0, F.raise_error(F.lit("preview line fails its declared type")))

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.functions.values import parse_month_argument
 from tableload.operators.quality import schema_report
-from tableload.sinks.targets import (Target, append_table, create_table, read_target,
-                                     write_parquet)
+from tableload.sinks.targets import Target, create_table, read_target, replace_table, write_parquet
 
 
-def load_parquet(spark: SparkSession, paths: str | list[str], target: Target) -> tuple[DataFrame, DataFrame]:
+def load_parquet(spark: SparkSession, paths: str | list[str], target: Target,
+                 show: Callable[[DataFrame], None] = DataFrame.show) -> tuple[DataFrame, DataFrame]:
     """Replace ``target`` with a Parquet dataset as stored, without an index.
 
     First the schema is reported (each column with its SQL type, from the
-    footers only), then an empty table is created from that schema, then all
-    rows are appended by column name with NaN written as NULL.  Returns
+    footers only) and handed to ``show``, then all rows are written with NaN as
+    NULL.  The old table stays until the new one is complete.  Returns
     ``(schema report, target rows)``.
     """
     df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
     report = schema_report(df)
-    create_table(df, target)
-    append_table(df, target)
+    show(report)
+    replace_table(df, target)
     return report, read_target(spark, target)
 
 
@@ -45,22 +47,17 @@ def read_month_exports(spark: SparkSession, output_root: str) -> DataFrame:
     return spark.read.parquet(f"{output_root.rstrip('/')}/month_*")
 
 
-def export_by_pickup_month(df: DataFrame, output_root: str, pickup_col: str,
-                           files_per_month: int = 4) -> None:
+def export_by_pickup_month(df: DataFrame, output_root: str, pickup_col: str) -> None:
     """Write rows to one folder per pickup year and month
     (``pickup_year=YYYY/pickup_month=M``), replacing only the months present
     in ``df``; other months' folders stay as they are.
 
-    Rows are laid out by month and a hash bucket of the whole row before the
-    write: each month gets at most ``files_per_month`` files, and a month
-    holding most of the rows is still written by that many tasks.  The
-    bucket is a pure function of the row, so a retried task writes the same
-    rows.
+    Rows are brought together by month before the write; a month with many rows
+    is split over as many tasks and files as its size asks for.
     """
     out = df.withColumn("pickup_year", F.year(pickup_col).cast("int")) \
             .withColumn("pickup_month", F.month(pickup_col).cast("int"))
-    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_month))
-    (out.repartition("pickup_year", "pickup_month", bucket)
+    (out.hint("rebalance", "pickup_year", "pickup_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pickup_year", "pickup_month").parquet(output_root))
 

@@ -69,7 +69,8 @@ def find_retries(requests: DataFrame, window_seconds: int = 600) -> DataFrame:
     both = r.where(F.col("_lag_id").isNotNull()).select(
         "request_id", "requested_at", "_lag_id", "_lag_at").unionByName(firsts)
     gap = F.timestamp_diff("SECOND", F.col("_lag_at"), F.col("requested_at"))
-    return (both.where(F.col("_lag_id").isNotNull() & (gap <= window_seconds))
+    exact = F.timestamp_diff("MICROSECOND", F.col("_lag_at"), F.col("requested_at"))
+    return (both.where(F.col("_lag_id").isNotNull() & (exact <= window_seconds * 1_000_000))
             .select("request_id", F.col("_lag_id").alias("original_id"),
                     gap.cast("bigint").alias("gap_seconds")))
 

@@ -414,5 +414,7 @@ def sample_green_trips(spark: SparkSession, tables_dir: str, fraction: float = 0
         source: TripSource | None = None) -> DataFrame:
     """A reproducible Bernoulli sample of green trips: each row kept with
     probability ``fraction``; the same seed and input give the same rows."""
-    return read_table(spark, tables_dir, "green_trips").sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    trips = read_table(spark, tables_dir, "green_trips")
+    # A row's place in its file doesn't depend on how the scan is split.
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return trips.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30))).select(*trips.columns)

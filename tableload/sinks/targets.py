@@ -127,18 +127,31 @@ def append_table(df: DataFrame, target: Target) -> None:
     """Insert rows by column name, keeping duplicates; create the table if absent."""
     df = nan_to_null_all(df)
     spark = df.sparkSession
-    if table_exists(spark, target):
-        if not isinstance(target, JdbcTarget):
-            df = conform_to(df, spark.table(target).schema)
-        _write(df, target, "append")
+    if isinstance(target, JdbcTarget):
+        _write(df, target, "append")  # Spark creates the table if it is absent
+    elif table_exists(spark, target):
+        _write(conform_to(df, spark.table(target).schema), target, "append")
     else:
         _write(df, target, "overwrite")
 
 
 def replace_table(df: DataFrame, target: Target) -> None:
-    """Replace schema and rows.  Pass validated (staged) rows: the old table
-    is dropped before the new rows are written."""
-    _write(nan_to_null_all(df), target, "overwrite")
+    """Replace schema and rows.  A catalog table stays as it was until all new
+    rows are written under another name, which then takes its place.  A JDBC
+    table is overwritten directly, so pass validated (staged) rows."""
+    df = nan_to_null_all(df)
+    if isinstance(target, JdbcTarget):
+        _write(df, target, "overwrite")
+        return
+    spark, new = df.sparkSession, f"{target}_{uuid.uuid4().hex}"
+    try:
+        _write(df, new, "errorifexists")
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {target}")
+    except Exception:
+        if spark.catalog.tableExists(target):
+            spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

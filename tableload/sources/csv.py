@@ -15,15 +15,18 @@ reported; short lines are padded with nulls.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableload.operators.typing import MissingColumnError
 from tableload.sources.files import file_layouts, list_files
 
 FILE, BLOCK, POS, EXTRA = "_file", "_block", "_pos", "_extra_field"
+CORRUPT = "_corrupt_record"
 BOOKKEEPING = (FILE, BLOCK, POS)
 
 
@@ -42,8 +45,19 @@ class CsvOptions:
     encoding: str = "UTF-8"
 
 
+def long_line(n_fields: int, sep: str = ",", quote: str = '"') -> Column:
+    """The raw text of a line with more than ``n_fields`` fields, else null.
+
+    Spark keeps the text of lines whose length differs from the schema's, so
+    fields are counted on those alone; separators within quotes don't count.
+    """
+    q = re.escape(quote)
+    bare = F.regexp_replace(F.col(CORRUPT), f"{q}(?:[^{q}]|{q}{q})*{q}", "")
+    return F.when(F.regexp_count(bare, F.lit(re.escape(sep))) >= n_fields, F.col(CORRUPT))
+
+
 def _reader(spark: SparkSession, names: Sequence[str], opts: CsvOptions):
-    schema = ", ".join(f"`{n}` string" for n in [*names, EXTRA])
+    schema = ", ".join(f"`{n}` string" for n in [*names, CORRUPT])
     return (spark.read.schema(schema)
             .option("header", "true")
             .option("enforceSchema", "true")
@@ -53,23 +67,30 @@ def _reader(spark: SparkSession, names: Sequence[str], opts: CsvOptions):
             .option("multiLine", str(opts.multiline).lower())
             .option("encoding", opts.encoding)
             .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("columnPruning", "false")  # else long lines go unnoticed
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false"))
 
 
 def scan_csv_text(spark: SparkSession, root: str | Sequence[str],
                   name_glob: str | None = None,
-                  opts: CsvOptions = CsvOptions()) -> DataFrame:
+                  opts: CsvOptions = CsvOptions(),
+                  required: Sequence[str] = ()) -> DataFrame:
     """Every line of the matching CSV files as text, columns named by header.
 
     Files whose headers differ are scanned per header group and combined by
     column name; a column absent from a file reads as null there.  Fields are
-    kept exactly as written, except that an empty field reads as null.
+    kept exactly as written, except that an empty field reads as null.  Every
+    file must have the ``required`` columns.
     """
     files = list_files(spark, root, name_glob)
     layouts = file_layouts(spark, files, opts.sep)
     if not layouts:
         raise FileNotFoundError(f"no files under {root} match {name_glob!r}")
+    for names, _ in layouts:
+        if missing := [c for c in required if c not in names]:
+            raise MissingColumnError(f"columns {missing} are absent from a file with the header {names}")
     all_names: list[str] = []
     for names, _ in layouts:
         all_names += [n for n in names if n not in all_names]
@@ -85,7 +106,7 @@ def scan_csv_text(spark: SparkSession, root: str | Sequence[str],
             df = reader.csv(paths)
         df = df.select(
             *[F.col(f"`{n}`") for n in names],
-            F.col(EXTRA),
+            long_line(len(names), opts.sep, opts.quote).alias(EXTRA),
             F.col("_metadata.file_path").alias(FILE),
             F.col("_metadata.file_block_start").alias(BLOCK),
             F.monotonically_increasing_id().alias(POS),

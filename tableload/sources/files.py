@@ -60,7 +60,7 @@ def _first_record(path: str, sep: str, quote: str) -> list[str]:
 
     fs, inner = pafs.FileSystem.from_uri(_local_uri(path))
     with fs.open_input_stream(inner, compression="detect") as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
         reader = csv.reader(text, delimiter=sep, quotechar=quote, doublequote=True)
         for record in reader:
             return record
@@ -129,7 +129,7 @@ def _head_records(path: str, n: int, sep: str, quote: str) -> list[list[str]]:
     out: list[list[str]] = []
     fs, inner = pafs.FileSystem.from_uri(_local_uri(path))
     with fs.open_input_stream(inner, compression="detect") as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
         for record in csv.reader(text, delimiter=sep, quotechar=quote, doublequote=True):
             out.append(record)
             if len(out) > n:

@@ -28,13 +28,14 @@ def _fetch(url: str, dest: str, timeout: float) -> int:
     fs, inner = pafs.FileSystem.from_uri(uri)
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     n = 0
-    with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(inner) as out:
+    with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(inner + ".part") as out:
         while True:
             chunk = src.read(1 << 20)
             if not chunk:
                 break
             out.write(chunk)
             n += len(chunk)
+    fs.move(inner + ".part", inner)  # a broken download never takes the final name
     return n
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,14 @@ from tableload.operators.quality import schema_report
 from tableload.sinks.targets import Target, create_table, read_target, replace_table, write_parquet
 
 
+def log_schema(report: DataFrame) -> None:
+    """Write a schema report to the log, one line per column."""
+    for r in report.collect():
+        logging.getLogger(__name__).info("%s %s (%s)", r["name"], r["sql_type"], r["spark_type"])
+
+
 def load_parquet(spark: SparkSession, paths: str | list[str], target: Target,
-                 show: Callable[[DataFrame], None] = DataFrame.show) -> tuple[DataFrame, DataFrame]:
+                 show: Callable[[DataFrame], None] = log_schema) -> tuple[DataFrame, DataFrame]:
     """Replace ``target`` with a Parquet dataset as stored, without an index.
 
     First the schema is reported (each column with its SQL type, from the

@@ -4,7 +4,7 @@ Each text is a bag of hashed subwords (one to three characters).  Their
 embeddings are averaged and a linear softmax turns the average into
 probabilities, fitted by stochastic gradient descent.  A temperature fitted on
 examples kept aside makes the highest probability mean what it says, so a text
-is rejected when its language is more likely wrong than right.
+is rejected when even its likeliest language has less than one chance in three.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tableload.llm.common import held_out, read_table
 
 UNKNOWN = "und"
-MIN_SCORE = 0.5
+MIN_SCORE = 1 / 3
 #: Labelled texts learned from for each language, and characters taken of each
 #: from a place that a hash picks.
 EXAMPLES_PER_LANGUAGE = 2000

@@ -16,8 +16,11 @@ tokens and of the end; per level its chunks, bitmap and directory.
 from __future__ import annotations
 
 import os
+import sys
+import types
 import uuid
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ FILE_TOKENS = 1 << 24
 #: Characters of text cut into tokens at once.
 BATCH_CHARS = 1 << 24
 WORDS_PER_CALL = 2000
+#: Words whose token ids a Python worker remembers.
+KNOWN_WORDS = 400_000
 
 
 def encode_file(doc_ids: Sequence[int | None], lengths: np.ndarray, tokens: np.ndarray) -> bytes:
@@ -131,7 +136,49 @@ def _encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return found[found != mark], np.diff(ends, prepend=-1) - 1
 
 
-def tokenize(tokenizer, texts: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+class KnownWords:
+    """Encodes words with ``tokenizer`` and remembers the first ``limit`` of them;
+    beyond the limit, words are encoded anew each time."""
+
+    def __init__(self, tokenizer, limit: int = KNOWN_WORDS):
+        self._tokenizer, self._limit, self._places = tokenizer, limit, {}
+        self._ids = np.zeros(0, np.uint32)
+        self._ends = np.zeros(1, np.int64)
+
+    def encode(self, words: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words[i]`` for each ``i`` in ``order``, in a row, and the
+        number in each; ``words`` are all different."""
+        place = np.fromiter((self._places.get(w, -1) for w in words), np.int64, len(words))
+        new = np.flatnonzero(place < 0)
+        fresh = [words[i] for i in new]
+        ids, sizes = _encode_words(self._tokenizer, fresh)
+        place[new] = np.arange(len(new)) + len(self._ends) - 1
+        ids = np.concatenate([self._ids, ids])
+        ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        room = self._limit - len(self._places)
+        if room > 0 and fresh:
+            self._places.update(zip(fresh[:room], place[new[:room]].tolist()))
+            self._ends = ends[:len(self._places) + 1].copy()
+            self._ids = ids[:self._ends[-1]].copy()
+        place = place[order]
+        length = ends[place + 1] - ends[place]
+        stop = np.cumsum(length)
+        return ids[np.arange(int(length.sum())) + np.repeat(ends[place] - (stop - length), length)], length
+
+
+def _kept_by_worker(key: int, make: Callable[[], KnownWords]) -> KnownWords:
+    """What ``make`` returned when this Python worker was first asked for ``key``.
+
+    A worker outlives its tasks, but functions sent to it by value do not share
+    their module's variables; an entry among the loaded modules lasts.
+    """
+    kept = sys.modules.setdefault("_known_words", types.ModuleType("_known_words"))
+    if getattr(kept, "key", None) != key:
+        kept.value, kept.key = make(), key
+    return kept.value
+
+
+def tokenize(known: KnownWords, texts: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all ``texts`` in a row and the number in each; null is empty.
 
     Only for tokenizers that neither keep white space nor join what it parts:
@@ -143,14 +190,9 @@ def tokenize(tokenizer, texts: pa.Array, any_case: bool = True) -> tuple[np.ndar
         texts = pc.ascii_lower(texts)
     runs = pc.ascii_split_whitespace(texts)
     words = runs.flatten().dictionary_encode()
-    codes = words.indices.to_numpy()
-    known, sizes = _encode_words(tokenizer, words.dictionary.to_pylist())
-    first = np.cumsum(sizes) - sizes
-    length = sizes[codes]
-    ends = np.cumsum(length)
-    at = np.arange(int(length.sum()), dtype=np.int64) + np.repeat(first[codes] - (ends - length), length)
-    bounds = np.concatenate([[0], ends])[runs.offsets.to_numpy() - runs.offsets[0].as_py()]
-    return known[at], np.diff(bounds)
+    ids, length = known.encode(words.dictionary.to_pylist(), words.indices.to_numpy())
+    bounds = np.concatenate([[0], np.cumsum(length)])[runs.offsets.to_numpy() - runs.offsets[0].as_py()]
+    return ids, np.diff(bounds)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, doc_id: str = "doc_id",
@@ -175,7 +217,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, doc_id: str
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, part, nth = Tokenizer.from_str(sent.value), TaskContext.get().partitionId(), 0
+        settings = sent.value
+        known = _kept_by_worker(zlib.crc32(settings.encode()), lambda: KnownWords(Tokenizer.from_str(settings)))
+        part, nth = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, held = [], [], [], 0
 
         def flush():
@@ -198,7 +242,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, doc_id: str
                 at += len(rows)
                 if not len(rows):
                     continue
-                found, n = tokenize(tokenizer, rows.column(1))
+                found, n = tokenize(known, rows.column(1))
                 whole = np.insert(found, np.cumsum(n), end_id)
                 ids += rows.column(0).to_pylist()
                 lengths.append(n + 1)

@@ -86,8 +86,16 @@ def schema_report(df: DataFrame) -> DataFrame:
 
 def infer_types(df: DataFrame, fields: Sequence[str],
                 tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Dry run of CSV type inference over every row, in one aggregate:
-    ``position, name, spark_type, sql_type``.
+    """``position, name, spark_type, sql_type`` of each field; see ``inferred_types``."""
+    sql = F.create_map(*[v for k, s in INFERRED_SQL_TYPES.items() for v in (F.lit(k), F.lit(s))])
+    return inferred_types(df, fields, (), tokens).select(
+        "position", "name", "spark_type", sql[F.col("spark_type")].alias("sql_type"))
+
+
+def inferred_types(df: DataFrame, fields: Sequence[str], by: Sequence[str] = (),
+                   tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Dry run of CSV type inference over every row, in one aggregate, for each
+    group ``by``: ``*by, position, name, spark_type, n_values``.
 
     After nulls and tokens are set aside: bigint when every value is a signed
     run of digits within 64 bits; else double when every value is a decimal
@@ -105,7 +113,7 @@ def infer_types(df: DataFrame, fields: Sequence[str],
             F.count(F.when(present & ~x.rlike(DOUBLE_PATTERN), 1)).alias(f"{c}__not_num"),
             F.count(F.when(present & ~x.rlike(BOOLEAN_PATTERN), 1)).alias(f"{c}__not_bool"),
         ]
-    stats = df.agg(*aggs)
+    stats = df.groupBy(*by).agg(*aggs)
 
     def kind(c: str) -> Column:
         return (F.when(F.col(f"{c}__n") == 0, "string")
@@ -114,12 +122,10 @@ def infer_types(df: DataFrame, fields: Sequence[str],
                 .when(F.col(f"{c}__not_bool") == 0, "boolean")
                 .otherwise("string"))
 
-    sql = F.create_map(*[v for k, s in INFERRED_SQL_TYPES.items() for v in (F.lit(k), F.lit(s))])
     rows = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("name"),
-                              kind(c).alias("spark_type")) for i, c in enumerate(fields)])
-    return (stats.select(F.explode(rows).alias("r"))
-            .select("r.position", "r.name", "r.spark_type",
-                    sql[F.col("r.spark_type")].alias("sql_type")))
+                              kind(c).alias("spark_type"),
+                              F.col(f"{c}__n").alias("n_values")) for i, c in enumerate(fields)])
+    return stats.select(*by, F.explode(rows).alias("r")).select(*by, "r.*")
 
 
 def cast_inferred(df: DataFrame, types: Mapping[str, str],
@@ -145,9 +151,12 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column in stored order: ``position, name, n_rows, n_null, n_nan,
     n_distinct, min_value, max_value``; NaN counts only for floating columns,
     distinct values exclude null and NaN, min/max (as double) only for
-    numeric columns."""
+    numeric columns.
+
+    Distinct values are counted column by column, each from a scan of that column
+    alone; in one aggregate Spark would copy every row once per column."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    fields = df.schema.fields
+    fields, distinct = df.schema.fields, None
     for i, f in enumerate(fields):
         c = _q(f.name)
         floating = isinstance(f.dataType, (DoubleType, FloatType))
@@ -156,20 +165,22 @@ def column_profile(df: DataFrame) -> DataFrame:
         aggs += [
             F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
             (F.count(F.when(F.isnan(c), 1)) if floating else F.lit(0)).alias(f"a{i}"),
-            F.count_distinct(value).alias(f"d{i}"),
             (F.min(value).cast("double") if numeric else F.lit(None).cast("double")).alias(f"lo{i}"),
             (F.max(value).cast("double") if numeric else F.lit(None).cast("double")).alias(f"hi{i}"),
         ]
+        one = df.select(value.alias("v")).agg(F.count_distinct("v").alias("n_distinct")) \
+            .select(F.lit(i).alias("position"), "n_distinct")
+        distinct = one if distinct is None else distinct.union(one)
     stats = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("name"),
                               F.col("__rows").alias("n_rows"),
                               F.col(f"n{i}").alias("n_null"),
                               F.col(f"a{i}").cast("bigint").alias("n_nan"),
-                              F.col(f"d{i}").cast("bigint").alias("n_distinct"),
                               F.col(f"lo{i}").alias("min_value"),
                               F.col(f"hi{i}").alias("max_value"))
                      for i, f in enumerate(fields)])
-    return stats.select(F.explode(rows).alias("r")).select("r.*")
+    return (stats.select(F.explode(rows).alias("r")).select("r.*").join(distinct, "position")
+            .select("position", "name", "n_rows", "n_null", "n_nan", "n_distinct", "min_value", "max_value"))
 
 
 # log2 of the HLL sketch size: 2**14 buckets, about 0.8% standard error.

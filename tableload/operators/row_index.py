@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableload.operators.joins import broadcast_if_small
 from tableload.sources.csv import BLOCK, BOOKKEEPING, FILE, POS
 
 
@@ -36,7 +37,7 @@ def with_row_index(df: DataFrame, name: str = "index", keep_file: bool = False)
     """Add ``name`` (bigint) as the line's 0-based position in its file, as the
     first column, and drop the bookkeeping columns (keeping ``_file`` when
     asked)."""
-    offsets = split_offsets(df)
+    offsets = broadcast_if_small(split_offsets(df))  # the lines themselves stay in place
     data_cols = [c for c in df.columns if c not in BOOKKEEPING]
     joined = df.join(offsets, [FILE, BLOCK])
     index = (F.col("_offset") + F.col(POS) - F.col("_first")).cast("bigint").alias(name)

@@ -17,7 +17,7 @@ the line index is computed from stable staged data.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import quote, urlparse
 
@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 
 from tableload.functions.trip_schema import yellow_declared
 from tableload.functions.values import NULL_TOKENS, TIMESTAMP
+from tableload.operators.joins import broadcast_if_small
+from tableload.operators.quality import schema_report
 from tableload.operators.row_index import index_column_name, with_row_index
 from tableload.operators.typing import BAD, apply_types
 from tableload.sinks.targets import (JdbcTarget, Target, append_table, new_folder, read_target,
                                      remove_own_folder, replace_table)
 from tableload.sources.csv import BLOCK, EXTRA, FILE, POS, CsvOptions, scan_csv_text
+from tableload.plans.jobs import log_schema
 from tableload.sources.files import month_glob
+from tableload.sources.remote import fetch_all
 
 
 class LoadError(ValueError):
@@ -99,6 +103,15 @@ def _indexed(staged: DataFrame, keep_file: bool = False) -> DataFrame:
     return with_row_index(data, name=name, keep_file=keep_file)
 
 
+def write_staged(spark: SparkSession, staged: StagedCsv, target: Target, mode: str = "replace",
+                 index: bool = True) -> None:
+    """Write staged lines to ``target``, unless some are malformed."""
+    _fail_if_bad(staged)
+    df = staged.frame(spark)
+    out = _indexed(df) if index else df.drop(BAD, EXTRA, FILE, BLOCK, POS)
+    (replace_table if mode == "replace" else append_table)(out, target)
+
+
 def load_csv(spark: SparkSession, root: str, name_glob: str | None,
              declared: Mapping[str, str], target: Target, mode: str = "replace",
              index: bool = True, staging: str | None = None,
@@ -110,10 +123,7 @@ def load_csv(spark: SparkSession, root: str, name_glob: str | None,
         raise ValueError(f"mode must be replace or append, got {mode!r}")
     staged = stage_typed_csv(spark, root, name_glob, declared, staging, opts)
     try:
-        _fail_if_bad(staged)
-        df = staged.frame(spark)
-        out = _indexed(df) if index else df.drop(BAD, EXTRA, FILE, BLOCK, POS)
-        (replace_table if mode == "replace" else append_table)(out, target)
+        write_staged(spark, staged, target, mode, index)
     finally:
         remove_own_folder(spark, staged.path)
     return read_target(spark, target)
@@ -161,9 +171,10 @@ def append_month(spark: SparkSession, source_root: str, target: Target, year: in
 
 
 def backfill_files(spark: SparkSession, source_root: str, target: Target,
-                   rejected_target: Target, name_glob: str = "*.csv.gz",
+                   rejected_target: Target, name_glob: str | None = "*.csv.gz",
                    staging: str | None = None,
-                   declared: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+                   declared: Mapping[str, str] | None = None,
+                   show: Callable[[DataFrame], None] = log_schema) -> tuple[DataFrame, DataFrame]:
     """Load every file into one history table, rejecting whole any file with a
     failing value or a long line.
 
@@ -171,7 +182,7 @@ def backfill_files(spark: SparkSession, source_root: str, target: Target,
     ``file_name, n_bad_values`` and are written to ``rejected_target``.  The
     history table keeps ``file_name`` and ``index`` so ``(file_name, index)``
     identifies a line.  Both tables are written only after every file has
-    been validated.
+    been validated and the columns, with their SQL types, were given to ``show``.
     """
     declared = declared or yellow_declared()
     staged = stage_typed_csv(spark, source_root, name_glob, declared, staging)
@@ -180,9 +191,11 @@ def backfill_files(spark: SparkSession, source_root: str, target: Target,
         per_file = (df.groupBy(FILE)
                     .agg((F.sum(BAD) + F.count(EXTRA)).alias("n_bad_values"))
                     .where(F.col("n_bad_values") > 0))
-        rows = _indexed(df, keep_file=True).join(per_file.select(FILE), FILE, "left_anti")
+        rows = _indexed(df, keep_file=True).join(
+            broadcast_if_small(per_file.select(FILE)), FILE, "left_anti")
         rows = rows.select(relative_name(FILE, source_root).alias("file_name"),
                            *[c for c in rows.columns if c != FILE])
+        show(schema_report(rows))
         replace_table(rows, target)
         rejected = per_file.select(relative_name(FILE, source_root).alias("file_name"),
                                    F.col("n_bad_values").cast("bigint"))
@@ -192,6 +205,29 @@ def backfill_files(spark: SparkSession, source_root: str, target: Target,
     return read_target(spark, target), read_target(spark, rejected_target)
 
 
+def load_announced_files(spark: SparkSession, files: DataFrame, target: Target,
+                         rejected_target: Target, staging: str | None = None,
+                         **options) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fetch the CSV files that ``files`` (``file_name, url``) announces, then load
+    them all as ``backfill_files`` does.
+
+    A file is fetched once, however often it is announced.  If any fetch fails,
+    the load fails and ``target`` keeps its rows.  Returns the table's rows, the
+    rejected files and what was fetched.
+    """
+    root = new_folder(spark, "remote", staging)
+    fetched = fetch_all(files, root, new_folder(spark, "remote-report", staging))
+    return *backfill_files(spark, root, target, rejected_target, None, staging, **options), fetched
+
+
+def scan_remote(spark: SparkSession, files: DataFrame, staging: str | None = None) -> DataFrame:
+    """The typed lines of the CSV files that ``files`` announces, fetched first;
+    see ``scan_typed``."""
+    root = new_folder(spark, "remote", staging)
+    fetch_all(files, root, new_folder(spark, "remote-report", staging))
+    return scan_typed(spark, root, None)
+
+
 def preview_files(spark: SparkSession, source_root: str, name_glob: str | None,
                   n: int = 5, declared: Mapping[str, str] | None = None) -> DataFrame:
     """The first ``n`` lines of every matching file, typed, with ``file_name``
@@ -217,41 +253,6 @@ def preview_files(spark: SparkSession, source_root: str, name_glob: str | None,
                           for c in names])
 
 
-def month_load_status(spark: SparkSession, source_root: str,
-                      months: Iterable[tuple[int, int]],
-                      declared: Mapping[str, str] | None = None) -> DataFrame:
-    """``year, month, n_rows, n_bad, loadable`` for every listed month that has
-    files: whether a load of that month would succeed.  One scan of those
-    months' files, aggregated per month."""
-    from tableload.plans.trips import file_month
-
-    months = list(months)
-    if not months:
-        return spark.createDataFrame([], "year int, month int, n_rows bigint, n_bad bigint, "
-                                         "loadable boolean")
-    from tableload.sources.files import list_files
-
-    # Months with at least one file; header-only files make a month loadable (empty).
-    present = list_files(spark, source_root, month_glob(months)).select(
-        file_month(F.col("path")).alias("_fm")).distinct()
-    tags = sorted(r["_fm"] for r in present.collect())
-    if not tags:
-        return spark.createDataFrame([], "year int, month int, n_rows bigint, n_bad bigint, "
-                                         "loadable boolean")
-    glob = month_glob([(int(t[:4]), int(t[5:])) for t in tags])
-    raw = scan_csv_text(spark, source_root, glob)
-    typed = apply_types(raw, declared or yellow_declared(), keep=(EXTRA, FILE, BLOCK, POS))
-    lines = typed.groupBy(file_month(F.col(FILE)).alias("_fm")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        (F.coalesce(F.sum(BAD), F.lit(0)) + F.count(EXTRA)).cast("bigint").alias("n_bad"))
-    agg = present.join(lines, "_fm", "left").select(
-        "_fm", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
-        F.coalesce(F.col("n_bad"), F.lit(0)).alias("n_bad"))
-    return agg.select(F.substring("_fm", 1, 4).cast("int").alias("year"),
-                      F.substring("_fm", 6, 2).cast("int").alias("month"),
-                      "n_rows", "n_bad", (F.col("n_bad") == 0).alias("loadable"))
-
-
 def scan_inferred(spark: SparkSession, root: str, name_glob: str | None = None,
                   opts: CsvOptions = CsvOptions(), keep_positions: bool = False) -> DataFrame:
     """CSV files with column types inferred from every row, in one aggregate:

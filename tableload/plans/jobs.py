@@ -73,3 +73,15 @@ def create_table_from_schema(df: DataFrame, target: Target) -> DataFrame:
     """Drop ``target`` and create it empty with ``df``'s columns; no rows are read."""
     create_table(df, target)
     return read_target(df.sparkSession, target)
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """``df``'s schema report with each column's number of values, ``n_values``,
+    and the exact sum, ``total``, of decimal columns."""
+    exact = [f.name for f in df.schema.fields if f.dataType.typeName() == "decimal"]
+    sums = df.agg(*(F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(df.columns)),
+                  *(F.sum(F.col(f"`{c}`")).alias(f"t{i}") for i, c in enumerate(df.columns) if c in exact))
+    rows = F.array(*(F.struct(F.lit(i).alias("position"), F.col(f"n{i}").alias("n_values"),
+                              (F.col(f"t{i}") if c in exact else F.lit(None)).cast("decimal(28,2)").alias("total"))
+                     for i, c in enumerate(df.columns)))
+    return schema_report(df).join(sums.select(F.explode(rows).alias("r")).select("r.*"), "position")

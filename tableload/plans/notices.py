@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.plans.trips import read_table
+from tableload.sinks.targets import replace_table
 
 NOTICE_FIELDS = ("dataset", "year", "month", "format", "url", "n_bytes")
 CATALOG_COLUMNS = ("file_name", *NOTICE_FIELDS, "first_published_at", "last_published_at",
@@ -47,6 +48,14 @@ def upsert_catalog(catalog: DataFrame | None, notices: DataFrame) -> DataFrame:
     return merge_catalog_rows(rows)
 
 
+def upsert_notices(notices: DataFrame, target: str) -> DataFrame:
+    """Merge notices into the catalog table ``target``, made if absent; return its rows."""
+    spark = notices.sparkSession
+    catalog = spark.table(target) if spark.catalog.tableExists(target) else None
+    replace_table(upsert_catalog(catalog, notices), target)
+    return spark.table(target)
+
+
 def latest_file_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One catalog row per published file from all its notices."""
     return upsert_catalog(None, read_table(spark, tables_dir, "trip_files"))

@@ -78,23 +78,3 @@ def find_retries(requests: DataFrame, window_seconds: int = 600) -> DataFrame:
 def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged requests that retry an identical request from at most ten minutes before."""
     return find_retries(read_table(spark, tables_dir, "load_requests"))
-
-
-def last_successful_runs(requests: DataFrame, month_status: DataFrame) -> DataFrame:
-    """The run that decides each target's final contents.
-
-    ``month_status`` holds ``year, month, loadable`` for the months that
-    have files.  Replaying valid monthly-load requests in logged order, a run
-    replaces its target when its month is loadable and changes nothing
-    otherwise; so each target ends with the last loadable run's month.
-    Returns ``target_table, request_id, year, month``.
-    """
-    r = request_checks(requests).where((F.col("job") == MONTHLY_LOAD) & F.col("valid"))
-    r = r.select("request_id", "target_table", "requested_at", F.col("year").cast("int"),
-                 month_argument(F.col("month")).alias("month"))
-    ok = r.join(month_status.where(F.col("loadable")).select("year", "month"),
-                ["year", "month"], "left_semi")
-    order = F.struct("requested_at", "request_id")
-    last = ok.groupBy("target_table").agg(F.max_by(F.struct("request_id", "year", "month"), order)
-                                          .alias("r"))
-    return last.select("target_table", "r.request_id", "r.year", "r.month")

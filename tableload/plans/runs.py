@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tableload.plans import jobs
 from tableload.plans.source_checks import load_yellow_lenient, quarantine_bad_yellow_lines
 from tableload.plans.trips import read_table
-from tableload.sinks.targets import new_folder, workspace_root
+from tableload.sinks.targets import new_folder, replace_table, workspace_root
 
 _DATABASES: dict[str, str] = {}
 
@@ -84,6 +84,23 @@ def quarantine_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        f"{work_database(spark)}.yellow_quarantine")
 
 
+def refresh_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every file notice into a new catalog table."""
+    from tableload.plans.notices import upsert_notices
+
+    target = f"{work_database(spark)}.file_catalog_{uuid.uuid4().hex[:8]}"
+    return upsert_notices(read_table(spark, tables_dir, "trip_files"), target)
+
+
+def trip_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the table of clean trips that reports read."""
+    from tableload.plans.trip_facts import current_trip_facts
+
+    target = f"{work_database(spark)}.trip_facts"
+    replace_table(current_trip_facts(spark, tables_dir), target)
+    return spark.table(target)
+
+
 def stage_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every announced file (its latest URL) into a fresh staging folder."""
     from tableload.plans.notices import latest_file_notices

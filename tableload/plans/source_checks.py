@@ -6,13 +6,13 @@ trips, zone lookup and file notices stored there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.functions.trip_schema import YELLOW_FIELDS, yellow_declared
 from tableload.functions.values import TIMESTAMP, typed_value
 from tableload.operators.quality import (approx_text_profile, collapse_duplicates,
-                                         column_profile, failing_values, infer_types,
+                                         column_profile, failing_values, infer_types, inferred_types,
                                          lines_with_failures, schema_report, token_profile)
 from tableload.operators.typing import bad_count
 from tableload.plans.trips import file_month, read_table, read_yellow_lines, yellow_lenient
@@ -121,6 +121,19 @@ def approx_column_profile_yellow(spark: SparkSession, tables_dir: str) -> DataFr
     return approx_text_profile(_yellow(spark, tables_dir), YELLOW_FIELDS)
 
 
+def feed_type_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a yellow field's inferred type differs from the month before
+    that has one: ``field, file_month, previous_month, previous_type, new_type``."""
+    lines = _yellow(spark, tables_dir).withColumn("file_month", file_month("file_name"))
+    types = inferred_types(lines, YELLOW_FIELDS, ["file_month"]).where("n_values > 0")
+    before = Window.partitionBy("name").orderBy("file_month")
+    return (types.select(F.col("name").alias("field"), "file_month",
+                         F.lag("file_month").over(before).alias("previous_month"),
+                         F.lag("spark_type").over(before).alias("previous_type"),
+                         F.col("spark_type").alias("new_type"))
+            .where("previous_type <> new_type"))
+
+
 def load_yellow_lenient(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
     """Every yellow line into a typed history table; failing values become null
     and ``n_bad_fields`` flags the line.  The table is replaced in one write

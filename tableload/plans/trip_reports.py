@@ -5,8 +5,8 @@ source tables stored under ``tables_dir``; pass ``source`` (a ``TripSource``)
 to report from an already typed history table instead.  Aggregates are plain ``groupBy``s,
 so Spark combines partial aggregates before the shuffle and a hot key (one
 pickup zone holds a tenth of all trips) never sends its rows to one task.
-Zone attributes come from the small, deduplicated zone dimension through a
-broadcast join whose size is checked first.  Shares, ranks and month-to-month
+Zone attributes come from the deduplicated zone dimension, which the planner
+broadcasts if it is small.  Shares, ranks and month-to-month
 changes are computed on the aggregated rows, not on trips.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tableload.functions.values import year_month
 from tableload.plans.trips import (GREEN, YELLOW, TripSource, lookup_ids, read_table,
-                                   small_side, zone_dimension)
+                                   zone_dimension)
 
 
 def _month(c: str = "pickup_datetime") -> F.Column:
@@ -34,7 +34,7 @@ def _src(spark: SparkSession, tables_dir: str, source: TripSource | None) -> Tri
 
 
 def _zones(src: TripSource) -> DataFrame:
-    return small_side(zone_dimension(src.zones()))
+    return zone_dimension(src.zones())
 
 
 def monthly_trip_counts(spark: SparkSession, tables_dir: str,
@@ -280,21 +280,20 @@ def unknown_zone_ids(spark: SparkSession, tables_dir: str,
     Trips are aggregated per id first; only the aggregate meets the lookup.
     """
     t = _src(spark, tables_dir, source).trips()
-    ids = small_side(lookup_ids(_src(spark, tables_dir, source).zones()))
-    per_role = [
-        t.where(F.col(c).isNotNull()).groupBy("dataset", F.col(c).alias("zone_id"))
-        .agg(F.count(F.lit(1)).alias("n_trips")).select(
-            "dataset", F.lit(role).alias("role"), "zone_id", "n_trips")
-        for role, c in (("pickup", "PULocationID"), ("dropoff", "DOLocationID"))]
-    both = per_role[0].unionByName(per_role[1])
-    return both.join(ids, "zone_id", "left_anti").select("dataset", "role", "zone_id", "n_trips")
+    ids = lookup_ids(_src(spark, tables_dir, source).zones())
+    pairs = t.groupBy("dataset", "PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
+    ends = F.explode(F.array(F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("zone_id")),
+                             F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("zone_id"))))
+    each = (pairs.select("dataset", "n", ends.alias("e")).where("e.zone_id IS NOT NULL")
+            .groupBy("dataset", "e.role", "e.zone_id").agg(F.sum("n").alias("n_trips")))
+    return each.join(ids, "zone_id", "left_anti").select("dataset", "role", "zone_id", "n_trips")
 
 
 def invalid_trip_report(spark: SparkSession, tables_dir: str,
                         source: TripSource | None = None) -> DataFrame:
     """Trips breaking plausibility rules, counted per rule, dataset and pickup month."""
     t = _src(spark, tables_dir, source).trips()
-    ids = small_side(lookup_ids(_src(spark, tables_dir, source).zones()))
+    ids = lookup_ids(_src(spark, tables_dir, source).zones())
     pu = ids.select(F.col("zone_id").alias("_pu"), F.lit(True).alias("_pu_ok"))
     do = ids.select(F.col("zone_id").alias("_do"), F.lit(True).alias("_do_ok"))
     j = (t.join(pu, t["PULocationID"] == pu["_pu"], "left")

@@ -25,19 +25,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Splits, of 128 MB each by default, up to which a table is spread.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df``, spread over the cluster's cores when its scan has fewer splits.
+    """``df``, spread over the cluster's cores if its scan has very few splits.
 
-    A large table arrives in many splits and passes through unchanged; a
-    table stored as a single row group would otherwise type every line in
-    one task.
+    A table stored as a single row group would otherwise be typed in one task.
+    A table of ``FEW_SPLITS`` or more is never moved.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits < min(cores, FEW_SPLITS) else df
 
 
 def read_yellow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +76,11 @@ def trips(spark: SparkSession, tables_dir: str, with_source: bool = False) -> Da
     return unify_trips(yellow, green, with_source)
 
 
-def unify_trips(yellow: DataFrame, green: DataFrame, with_source: bool = False) -> DataFrame:
+def unify_trips(yellow: DataFrame, green: DataFrame, with_source: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Stack typed yellow lines (``file_name, line_no`` and the typed fields)
-    and green trips under shared names; green NaN becomes null."""
+    and green trips under shared names; green NaN becomes null.  Columns in
+    ``keep``, which both have, come last."""
     green = nan_to_null_all(green)
     shared = [F.col(c).cast(t).alias(c) for c, t in SHARED_TRIP_COLUMNS]
     y_extra, g_extra = [], []
@@ -87,11 +92,11 @@ def unify_trips(yellow: DataFrame, green: DataFrame, with_source: bool = False)
     y = yellow.select(F.lit(YELLOW).alias("dataset"),
                       F.col("tpep_pickup_datetime").alias("pickup_datetime"),
                       F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
-                      *shared, *y_extra)
+                      *shared, *y_extra, *keep)
     g = green.select(F.lit(GREEN).alias("dataset"),
                      F.col("lpep_pickup_datetime").alias("pickup_datetime"),
                      F.col("lpep_dropoff_datetime").alias("dropoff_datetime"),
-                     *shared, *g_extra)
+                     *shared, *g_extra, *keep)
     return y.unionByName(g)
 
 
@@ -132,21 +137,6 @@ def lookup_ids(zones: DataFrame) -> DataFrame:
             .where(F.col("zone_id").isNotNull()).distinct())
 
 
-# Largest dimension broadcast to every task; larger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows.
-
-    The check counts at most ``limit + 1`` rows, so it stays cheap on a large
-    side; beyond the limit the planner is left to pick a shuffle join (with
-    adaptive skew handling).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 class TripSource:
     """Where reports take trips and zones from.
 

@@ -35,6 +35,9 @@ def _fetch(url: str, dest: str, timeout: float) -> int:
                 break
             out.write(chunk)
             n += len(chunk)
+        expected = src.headers.get("Content-Length")
+    if expected is not None and n != int(expected):
+        raise OSError(f"{n} of {expected} bytes arrived")
     fs.move(inner + ".part", inner)  # a broken download never takes the final name
     return n
 
@@ -60,3 +63,20 @@ def stage_urls(files: DataFrame, staging_root: str, timeout: float = 30.0) -> Da
 
     return (files.select("file_name", "url").repartition(F.col("file_name"))
             .mapInPandas(fetch, STAGE_SCHEMA))
+
+
+class FetchError(OSError):
+    """An announced file could not be fetched."""
+
+
+def fetch_all(files: DataFrame, staging_root: str, report_path: str, timeout: float = 30.0) -> DataFrame:
+    """``stage_urls`` for each different file name, run at once; fails if any file
+    does.  The report is kept at ``report_path``, since asking for it again must
+    not fetch again."""
+    once = files.groupBy("file_name").agg(F.max("url").alias("url"))
+    stage_urls(once, staging_root, timeout).write.parquet(report_path)
+    report = files.sparkSession.read.parquet(report_path)
+    failed = report.where("status <> 'stored'")
+    if (first := failed.first()) is not None:
+        raise FetchError(f"{failed.count()} files were not fetched, among them {first['file_name']}: {first['error']}")
+    return report

@@ -61,23 +61,3 @@ def test_request_checks_reasons(spark):
     assert got == {1: (False, "year missing"), 2: (True, None), 3: (False, "month invalid"),
                    4: (False, "chunksize invalid"), 5: (False, "month invalid"),
                    6: (False, "month invalid"), 7: (True, None), 8: (False, "month invalid")}
-
-
-def test_last_successful_run_decides_each_target(spark):
-    from tableload.plans.requests import last_successful_runs
-    t = [T0 + dt.timedelta(minutes=m) for m in range(10)]
-    rows = [(1, "load_monthly_csv", "a", 2021, "1", 100, t[0]),     # ok
-            (2, "load_monthly_csv", "a", 2021, "02", 100, t[1]),    # month not loadable
-            (3, "load_monthly_csv", "a", 2021, "13", 100, t[2]),    # invalid month
-            (4, "load_monthly_csv", "b", 2021, "2", 100, t[3]),     # not loadable
-            (5, "load_monthly_csv", "c", 2021, " 3", 100, t[5]),    # ok, logged late
-            (6, "load_monthly_csv", "c", 2021, "1", 100, t[4]),     # ok but earlier
-            (7, "load_monthly_csv", "d", 2021, "1", 0, t[6]),       # bad chunk size
-            (8, "export_month", "a", None, "3", None, t[7]),        # other job
-            (9, "load_monthly_csv", "e", 2020, "1", 5, t[8])]       # no files for that month
-    status = spark.createDataFrame([(2021, 1, 10, 0, True), (2021, 2, 5, 3, False),
-                                    (2021, 3, 0, 0, True)],
-                                   "year int, month int, n_rows bigint, n_bad bigint, loadable boolean")
-    got = sorted(tuple(r) for r in last_successful_runs(
-        spark.createDataFrame(rows, SCHEMA), status).collect())
-    assert got == [("a", 1, 2021, 1), ("c", 5, 2021, 3)]

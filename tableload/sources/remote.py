@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableload.sources.files import _local_uri
+
 STAGE_SCHEMA = ("file_name string, url string, stored_path string, n_bytes bigint, "
                 "status string, error string")
 
@@ -24,8 +26,7 @@ def _fetch(url: str, dest: str, timeout: float) -> int:
 
     import pyarrow.fs as pafs
 
-    uri = dest if "://" in dest else "file://" + dest
-    fs, inner = pafs.FileSystem.from_uri(uri)
+    fs, inner = pafs.FileSystem.from_uri(_local_uri(dest))
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     n = 0
     with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(inner + ".part") as out:

@@ -6,8 +6,9 @@ groups of bounded size.  Then neighbours of neighbours are joined: every vector
 introduces its neighbours to each other, and each keeps the nearest.  A search
 walks the graph greedily, opening the most promising vectors first.
 
-While the graph is built, vectors are rounded to one byte per component;
-results are ranked by exact products of the original vectors.
+While the graph is built, vectors are rounded to one byte per component, each
+on a scale of its own, so a long vector costs the others no precision; results
+are ranked by exact products of the original vectors.
 """
 
 from __future__ import annotations
@@ -53,11 +54,30 @@ def distinct_vectors(vectors: DataFrame, vec_id: str, embedding: str, keep: int)
     return some.select(F.col("same")[0].alias("id"), "same", "vector")
 
 
-def _matrix(column: pa.Array, kind=np.float64) -> np.ndarray:
-    """A column of equally long arrays or byte strings as a matrix."""
-    if pa.types.is_binary(column.type):
-        return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
-    return pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
+def _matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def _pack(x: np.ndarray, largest: float) -> list[bytes]:
+    """Each row as its scale, a float32, and one byte per component.  Scales are
+    relative to ``largest``, the largest component of all rows."""
+    own = np.abs(x).max(axis=1, keepdims=True)
+    scales = np.maximum(own / largest, np.finfo(np.float32).tiny).astype(np.float32)
+    whole = np.rint(x / own * 127).astype(np.int8)
+    return [s.tobytes() + r.tobytes() for s, r in zip(scales, whole)]
+
+
+def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The whole numbers and the scales that ``_pack`` made.
+
+    A score is the product of the whole numbers times the scale of the vector
+    found.  The other one's scale is the same for all that it is compared with.
+    The type holds products exactly, so a pair always gets the same score.
+    """
+    raw = np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1)
+    exact = np.float32 if (raw.shape[1] - 4) * 127 ** 2 <= 1 << 24 else np.float64
+    return raw[:, 4:].astype(exact), raw[:, :4].copy().view(np.float32)[:, 0]
 
 
 def _top(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -123,10 +143,10 @@ def _first_lists(vectors: DataFrame, n: int, degree: int, splits: int, group: in
 
     def within(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, x = table["id"].to_numpy(), _matrix(table["bytes"].combine_chunks())
+        ids, (x, scales) = table["id"].to_numpy(), _unpack(table["bytes"].combine_chunks())
         k, out = min(degree, len(ids) - 1), []
         for at in range(0, len(ids) if k > 0 else 0, 512):
-            scores = x[at:at + 512] @ x.T
+            scores = x[at:at + 512] @ x.T * scales
             scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
             best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
             out.append(_lists(ids, np.repeat(np.arange(at, at + len(scores)), k), ids[best.ravel()],
@@ -159,11 +179,11 @@ def _introduced(graph: DataFrame, vectors: DataFrame, degree: int) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids, worst = (pc.list_flatten(b.column(i)).to_numpy() for i in (1, 3))
-            x = _matrix(pc.list_flatten(b.column(2)))
+            x, scales = _unpack(pc.list_flatten(b.column(2)))
             ends = np.cumsum(pc.list_value_length(b.column(1)).to_numpy())
             rows, others, scores = [], [], []
             for start, end in zip([0, *ends], ends):
-                products = x[start:end] @ x[start:end].T
+                products = (x[start:end] @ x[start:end].T * scales[start:end]).astype(np.float32)
                 np.fill_diagonal(products, -np.inf)
                 a, c = np.nonzero(products > worst[start:end, None])
                 rows.append(a + start), others.append(c + start), scores.append(products[a, c])
@@ -209,9 +229,10 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int,
             if not len(b):
                 continue
             names, row = np.unique(b.column(0).to_numpy(), return_inverse=True)
-            query, sizes = _matrix(b.column(1)), pc.list_value_length(b.column(2)).to_numpy()
+            query, sizes = _unpack(b.column(1))[0], pc.list_value_length(b.column(2)).to_numpy()
             of = np.repeat(np.arange(len(b)), sizes)
-            scores = np.einsum("ij,ij->i", query[of], _matrix(pc.list_flatten(b.column(3))))
+            near, scales = _unpack(pc.list_flatten(b.column(3)))
+            scores = (np.einsum("ij,ij->i", query[of], near) * scales).astype(np.float32)
             ids = pc.list_flatten(b.column(2)).to_numpy()
             other = ids != names[row[of]]
             yield _lists(names, row[of][other], ids[other], scores[other], width)
@@ -238,12 +259,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     nodes = distinct_vectors(vectors, vec_id, embedding, k + 1)
     largest = F.array_max(F.transform("vector", F.abs))
     nodes = saved(nodes.withColumn("largest", largest), "vectors")
-    scale = 127 / (nodes.agg(F.max("largest")).first()[0] or 1)
+    longest = nodes.agg(F.max("largest")).first()[0]
 
     def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = np.rint(_matrix(b.column(2)) * scale).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array([r.tobytes() for r in x], pa.binary())],
+            packed = _pack(_matrix(b.column(2)), longest) if len(b) else []
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(packed, pa.binary())],
                                              ["id", "same", "vector", "bytes"])
 
     nodes = saved(nodes.drop("largest").mapInArrow(

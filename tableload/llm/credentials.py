@@ -139,7 +139,8 @@ def known_words(docs: DataFrame, text: str = "text") -> frozenset[str]:
 def find_credentials(text: str | None, min_guesses: float = MIN_GUESSES,
                      known: Set[str] = PROSE_WORDS) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of the credentials in ``text``, in order; the end is
-    exclusive.  Values found by guess cost never overlap the fixed patterns."""
+    exclusive.  A value that a fixed pattern covers only in part is judged as a
+    whole, and its span stands beside the pattern's."""
     if not text:
         return []
     low = text.lower()  # only to tell quickly that no context word occurs
@@ -152,7 +153,7 @@ def find_credentials(text: str | None, min_guesses: float = MIN_GUESSES,
         fixed = list(found)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if all(end <= a or b <= start for a, b, _ in fixed) and guess_cost(m[1], known=known) >= min_guesses:
+            if not any(a <= start and end <= b for a, b, _ in fixed) and guess_cost(m[1], known=known) >= min_guesses:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 

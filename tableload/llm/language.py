@@ -3,8 +3,12 @@
 Each text is a bag of hashed subwords (one to three characters).  Their
 embeddings are averaged and a linear softmax turns the average into
 probabilities, fitted by stochastic gradient descent.  A temperature fitted on
-examples kept aside makes the highest probability mean what it says, so a text
-is rejected when even its likeliest language has less than one chance in three.
+examples kept aside makes the highest probability mean what it says.
+
+Probabilities only weigh the known languages against each other.  Whether a text
+is in any of them is told by how common its subwords are there.  How common they
+must be follows from examples kept aside and the same with their characters
+shuffled, so it holds for any number of languages.
 """
 
 from __future__ import annotations
@@ -20,7 +24,6 @@ from pyspark.sql import functions as F
 from tableload.llm.common import held_out, read_table
 
 UNKNOWN = "und"
-MIN_SCORE = 1 / 3
 #: Labelled texts learned from for each language, and characters taken of each
 #: from a place that a hash picks.
 EXAMPLES_PER_LANGUAGE = 2000
@@ -57,6 +60,43 @@ def _subwords(text: str, letters: np.ndarray) -> Iterator[np.ndarray]:
             yield (hashes[any_letter] * FACTORS[0]) >> np.uint32(32 - BUCKET_BITS)
 
 
+@dataclass
+class Familiarity:
+    """``table`` has the logarithm of each subword's share in the language that
+    uses it most, ``usual`` its mean over texts."""
+
+    table: np.ndarray
+    usual: float = 0.0
+    limit: float = -np.inf
+
+    def distance(self, mean: float, size: float) -> float:
+        """How far a text's mean is from the usual one.  Means of few subwords
+        scatter more, up to the length of an example."""
+        return (mean - self.usual) * min(size, len(FACTORS) * EXAMPLE_CHARS) ** 0.5
+
+    def accepts(self, mean: float, size: float) -> bool:
+        return self.distance(mean, size) >= self.limit
+
+
+def _familiarity(train: list[tuple[np.ndarray, int]], aside: list[tuple[np.ndarray, str]], languages: int,
+                 letters: np.ndarray, rng: np.random.Generator) -> Familiarity:
+    """Learned from bags with languages; the limit is set by bags with texts.
+
+    It is halfway between the typical text and the typical shuffled one, or
+    lower if more than one text in a hundred would fail."""
+    counts = np.zeros((languages, 1 << BUCKET_BITS))
+    for bag, language in train:
+        np.add.at(counts[language], bag, 1)
+    shares = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
+    found = Familiarity(np.log(shares.max(axis=0)))
+    bags = [bag for bag, _ in aside]
+    found.usual = float(found.table[np.concatenate(bags)].mean())
+    shuffled = (np.concatenate([*_subwords("".join(rng.permutation(list(text))), letters)]) for _, text in aside)
+    real, noise = ([found.distance(found.table[b].mean(), len(b)) for b in some] for some in (bags, shuffled))
+    found.limit = float(min((np.median(real) + np.median(noise)) / 2, np.quantile(real, 0.01))) - 1e-6
+    return found
+
+
 @dataclass
 class LanguageModel:
     """``table`` has each subword's share in every language's score."""
@@ -65,29 +105,32 @@ class LanguageModel:
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    familiarity: Familiarity | None = None
 
-    def predict(self, text: str | None, letters: np.ndarray) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text
-        without letters."""
+    def predict(self, text: str | None, letters: np.ndarray) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is in a
+        known language at all; ``und``, 0 and false for a text without letters."""
         counts = np.zeros(1 << BUCKET_BITS)
         for buckets in _subwords(text or "", letters):
             counts += np.bincount(buckets, minlength=len(counts))
         total = counts.sum()
         if not total or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         logits = (counts @ self.table / total + self.bias) / self.temperature
         odds = np.exp(logits - logits.max())
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        known = self.familiarity is None or self.familiarity.accepts(counts @ self.familiarity.table / total, total)
+        return self.languages[best], float(odds[best] / odds.sum()), bool(known)
 
 
 def fit(examples: list[tuple[str, str]], seed: int = 1) -> LanguageModel:
     """A model from ``(text, language)`` pairs; every fifth one only sets the
-    temperature."""
+    temperature and what counts as a known language."""
     letters, rng = letter_table(), np.random.default_rng(seed)
     languages = sorted({language for _, language in examples})
     bags = [(np.concatenate([*_subwords(text, letters), np.zeros(0, np.uint32)]), languages.index(language))
             for text, language in examples]
+    texts = [text for (text, _), b in zip(examples, bags) if len(b[0])]
     bags = [b for b in bags if len(b[0])]
     train, aside = [b for i, b in enumerate(bags) if i % 5], bags[::5]
     embeddings = rng.normal(0, 0.01, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
@@ -122,6 +165,8 @@ def fit(examples: list[tuple[str, str]], seed: int = 1) -> LanguageModel:
                                  - scaled[np.arange(len(truth)), truth]))
 
         model.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
+        model.familiarity = _familiarity(train, [(b, text) for (b, _), text in zip(aside, texts[::5])],
+                                         len(languages), letters, rng)
     return model
 
 
@@ -143,9 +188,11 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; all other columns are kept."""
+    """``docs`` with ``lang_pred``, ``score`` and ``known``, whether the text is in
+    a known language; all other columns are kept."""
     at = docs.columns.index(text)
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
+                         F.lit(False).alias("known")).schema
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
@@ -153,20 +200,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
             found = [model.predict(t.as_py(), letters) for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], schema.names)
+                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], pa.bool_())],
+                schema.names)
 
     return docs.mapInArrow(predicted, schema)
 
 
-def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang",
-                    min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``docs`` without the rows whose language can't be told: null texts, texts
-    without letters and those whose best language scores under ``min_score``."""
+    without letters and those in no language that ``docs`` has labels for."""
     plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # no name can clash
     model = learn_languages(docs, text, language)
     scored = predict_languages(plain, model, f"c{docs.columns.index(text)}")
-    return (scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
-            .drop("lang_pred", "score").toDF(*docs.columns))
+    return scored.where("known").drop("lang_pred", "score", "known").toDF(*docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

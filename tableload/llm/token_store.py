@@ -37,9 +37,9 @@ RANK_BITS = 512
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 #: Tokens after which a task starts its next file; a document is never split.
-FILE_TOKENS = 1 << 24
+FILE_TOKENS = 1 << 23
 #: Characters of text cut into tokens at once.
-BATCH_CHARS = 1 << 24
+BATCH_CHARS = 1 << 22
 WORDS_PER_CALL = 2000
 #: Words whose token ids a Python worker remembers.
 KNOWN_WORDS = 400_000
@@ -141,7 +141,7 @@ class KnownWords:
     beyond the limit, words are encoded anew each time."""
 
     def __init__(self, tokenizer, limit: int = KNOWN_WORDS):
-        self._tokenizer, self._limit, self._places = tokenizer, limit, {}
+        self.tokenizer, self._limit, self._places = tokenizer, limit, {}
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
@@ -151,7 +151,7 @@ class KnownWords:
         place = np.fromiter((self._places.get(w, -1) for w in words), np.int64, len(words))
         new = np.flatnonzero(place < 0)
         fresh = [words[i] for i in new]
-        ids, sizes = _encode_words(self._tokenizer, fresh)
+        ids, sizes = _encode_words(self.tokenizer, fresh)
         place[new] = np.arange(len(new)) + len(self._ends) - 1
         ids = np.concatenate([self._ids, ids])
         ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
@@ -166,7 +166,7 @@ class KnownWords:
         return ids[np.arange(int(length.sum())) + np.repeat(ends[place] - (stop - length), length)], length
 
 
-def _kept_by_worker(key: int, make: Callable[[], KnownWords]) -> KnownWords:
+def kept_by_worker(key: int, make: Callable[[], KnownWords]) -> KnownWords:
     """What ``make`` returned when this Python worker was first asked for ``key``.
 
     A worker outlives its tasks, but functions sent to it by value do not share
@@ -218,16 +218,17 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, doc_id: str
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         settings = sent.value
-        known = _kept_by_worker(zlib.crc32(settings.encode()), lambda: KnownWords(Tokenizer.from_str(settings)))
+        known = kept_by_worker(zlib.crc32(settings.encode()), lambda: KnownWords(Tokenizer.from_str(settings)))
         part, nth = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, held = [], [], [], 0
 
         def flush():
             nonlocal ids, lengths, tokens, held, nth
             path = f"{folder}/tokens-{part:06d}-{nth:04d}-{uuid.uuid4().hex}.dac"
-            publish(path, encode_file(ids, np.concatenate(lengths), np.concatenate(tokens)))
             row = [[path], [part], [nth], [len(ids)], [held]]
-            ids, lengths, tokens, held, nth = [], [], [], 0, nth + 1
+            whole, tokens = np.concatenate(tokens), []  # the parts are not held beside the whole
+            publish(path, encode_file(ids, np.concatenate(lengths), whole))
+            ids, lengths, held, nth = [], [], 0, nth + 1
             return pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(row, [pa.string()] + [pa.int64()] * 4)],
                 ["path", "part", "nth", "n_docs", "n_tokens"])

@@ -34,10 +34,17 @@ from tableload.sinks.targets import (JdbcTarget, Target, append_table, new_folde
                                      remove_own_folder, replace_table)
 from tableload.sources.csv import BLOCK, EXTRA, FILE, POS, CsvOptions, scan_csv_text
 from tableload.plans.jobs import log_schema
-from tableload.sources.files import month_glob
+from tableload.sources.files import list_files, month_glob
 from tableload.sources.remote import fetch_all
 
 
+#: A file of this size that only one task can read is typed by many, from staged text.
+LARGE_FILE_BYTES = 64 << 20
+#: Unit in which staged text splits.
+TEXT_BLOCK_BYTES = 16 << 20
+COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
+
+
 class LoadError(ValueError):
     """A load found values failing their type, or malformed lines."""
 
@@ -68,13 +75,32 @@ def _regex_literal(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
 
+def _has_large_whole_file(files: DataFrame, opts: CsvOptions) -> bool:
+    whole = F.lit(opts.multiline) | F.col("path").rlike(COMPRESSED)
+    return not files.where(whole & (F.col("length") >= LARGE_FILE_BYTES)).isEmpty()
+
+
 def stage_typed_csv(spark: SparkSession, root: str, name_glob: str | None,
                     declared: Mapping[str, str], staging: str | None = None,
                     opts: CsvOptions = CsvOptions(),
                     tokens: tuple[str, ...] = NULL_TOKENS) -> StagedCsv:
-    """Scan, type and stage the matching CSV files in one pass."""
+    """Scan, type and stage the matching CSV files.
+
+    A compressed file, or one whose fields may hold line breaks, is read by a single
+    task.  If one is large, lines are first staged as text with their positions, in
+    files that split, so that many tasks type them.
+    """
     times = [c for c, t in declared.items() if t == TIMESTAMP]
-    raw = scan_csv_text(spark, root, name_glob, opts, required=times)
+    raw = scan_csv_text(spark, root, name_glob, opts, required=times, spelling=list(declared))
+    text = None
+    if _has_large_whole_file(list_files(spark, root, name_glob), opts):
+        text = new_folder(spark, "staging-text", staging)
+        try:
+            raw.write.option("parquet.block.size", TEXT_BLOCK_BYTES).parquet(text)
+        except Exception:
+            remove_own_folder(spark, text)
+            raise
+        raw = spark.read.schema(raw.schema).parquet(text)
     typed = apply_types(raw, declared, tokens, keep=(EXTRA, FILE, BLOCK, POS))
     obs = Observation("csv_load")
     path = new_folder(spark, "staging", staging)
@@ -86,6 +112,9 @@ def stage_typed_csv(spark: SparkSession, root: str, name_glob: str | None,
     except Exception:
         remove_own_folder(spark, path)
         raise
+    finally:
+        if text:
+            remove_own_folder(spark, text)
     m = obs.get
     return StagedCsv(path, int(m["rows"]), int(m["bad"]), int(m["long"]))
 
@@ -237,7 +266,7 @@ def preview_files(spark: SparkSession, source_root: str, name_glob: str | None,
     does not matter; a failing value in a returned line fails the preview.
     """
     from tableload.functions.trip_schema import YELLOW_FIELDS
-    from tableload.sources.files import list_files, read_head_records
+    from tableload.sources.files import read_head_records
 
     declared = declared or yellow_declared()
     names = list(YELLOW_FIELDS) if declared == yellow_declared() else list(declared)

@@ -136,22 +136,36 @@ def append_table(df: DataFrame, target: Target) -> None:
 
 
 def replace_table(df: DataFrame, target: Target) -> None:
-    """Replace schema and rows.  A catalog table stays as it was until all new
-    rows are written under another name, which then takes its place.  A JDBC
-    table is overwritten directly, so pass validated (staged) rows."""
+    """Replace schema and rows.  A catalog table stays as it was until all new rows
+    are written under another name.  It is then set aside, the new table takes its
+    place, and only then is it dropped; if the new one can't, it is brought back.
+    A JDBC table is overwritten directly, so pass validated (staged) rows."""
     df = nan_to_null_all(df)
     if isinstance(target, JdbcTarget):
         _write(df, target, "overwrite")
         return
-    spark, new = df.sparkSession, f"{target}_{uuid.uuid4().hex}"
+    spark, tag = df.sparkSession, uuid.uuid4().hex
+    new, old = f"{target}_{tag}", f"{target}_old_{tag}"
     try:
         _write(df, new, "errorifexists")
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"ALTER TABLE {new} RENAME TO {target}")
     except Exception:
-        if spark.catalog.tableExists(target):
-            spark.sql(f"DROP TABLE IF EXISTS {new}")
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
         raise
+    kept = spark.catalog.tableExists(target)
+    if kept:
+        rename_table(spark, target, old)
+    try:
+        rename_table(spark, new, target)
+    except Exception:
+        if kept:
+            rename_table(spark, old, target)
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+
+def rename_table(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {to}")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

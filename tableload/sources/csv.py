@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.operators.typing import MissingColumnError
-from tableload.sources.files import file_layouts, list_files
+from tableload.operators.joins import broadcast_if_small
+from tableload.sources.files import list_files, read_headers
 
 FILE, BLOCK, POS, EXTRA = "_file", "_block", "_pos", "_extra_field"
 CORRUPT = "_corrupt_record"
@@ -45,7 +46,7 @@ class CsvOptions:
     encoding: str = "UTF-8"
 
 
-def long_line(n_fields: int, sep: str = ",", quote: str = '"') -> Column:
+def long_line(n_fields: int | Column, sep: str = ",", quote: str = '"') -> Column:
     """The raw text of a line with more than ``n_fields`` fields, else null.
 
     Spark keeps the text of lines whose length differs from the schema's, so
@@ -73,49 +74,69 @@ def _reader(spark: SparkSession, names: Sequence[str], opts: CsvOptions):
             .option("ignoreTrailingWhiteSpace", "false"))
 
 
+def _scan(spark: SparkSession, root: str | Sequence[str], name_glob: str | None, opts: CsvOptions,
+          names: Sequence[str]) -> DataFrame:
+    reader = _reader(spark, names, opts).option("recursiveFileLookup", "true")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    return reader.csv(root if isinstance(root, str) else list(root))
+
+
+def _position() -> list[Column]:
+    return [F.col("_metadata.file_path").alias(FILE), F.col("_metadata.file_block_start").alias(BLOCK),
+            F.monotonically_increasing_id().alias(POS)]
+
+
 def scan_csv_text(spark: SparkSession, root: str | Sequence[str],
                   name_glob: str | None = None,
                   opts: CsvOptions = CsvOptions(),
-                  required: Sequence[str] = ()) -> DataFrame:
+                  required: Sequence[str] = (), spelling: Sequence[str] = ()) -> DataFrame:
     """Every line of the matching CSV files as text, columns named by header.
 
-    Files whose headers differ are scanned per header group and combined by
-    column name; a column absent from a file reads as null there.  Fields are
-    kept exactly as written, except that an empty field reads as null.  Every
-    file must have the ``required`` columns.
+    Names that differ only in case are one column, spelled as in ``spelling`` if
+    listed there.  A column absent from a file reads as null there.  Fields are kept
+    exactly as written, except that an empty field reads as null.  Every file must
+    have the ``required`` columns.
+
+    Where headers differ, lines are read by position and each file's places, one
+    row for a file, are joined to them; only the column names reach the driver.
     """
-    files = list_files(spark, root, name_glob)
-    layouts = file_layouts(spark, files, opts.sep)
-    if not layouts:
-        raise FileNotFoundError(f"no files under {root} match {name_glob!r}")
-    for names, _ in layouts:
-        if missing := [c for c in required if c not in names]:
-            raise MissingColumnError(f"columns {missing} are absent from a file with the header {names}")
-    all_names: list[str] = []
-    for names, _ in layouts:
-        all_names += [n for n in names if n not in all_names]
-    parts = []
-    for names, paths in layouts:
-        reader = _reader(spark, names, opts)
-        if paths is None:
-            if name_glob:
-                reader = reader.option("pathGlobFilter", name_glob)
-            reader = reader.option("recursiveFileLookup", "true")
-            df = reader.csv(root if isinstance(root, str) else list(root))
-        else:
-            df = reader.csv(paths)
-        df = df.select(
-            *[F.col(f"`{n}`") for n in names],
-            long_line(len(names), opts.sep, opts.quote).alias(EXTRA),
-            F.col("_metadata.file_path").alias(FILE),
-            F.col("_metadata.file_block_start").alias(BLOCK),
-            F.monotonically_increasing_id().alias(POS),
-        )
-        parts.append(df)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[F.col(f"`{n}`") for n in all_names], EXTRA, *BOOKKEEPING)
+    heads = read_headers(list_files(spark, root, name_glob), opts.sep, opts.quote, opts.encoding).persist()
+    try:
+        if (broken := heads.where("error IS NOT NULL").first()) is not None:
+            raise OSError(f"{broken['path']} cannot be read: {broken['error']}")
+        lowered = F.transform("header", F.lower)
+        if required:
+            lacking = F.array_except(F.array(*(F.lit(c.lower()) for c in required)), lowered)
+            if (bad := heads.where(F.size(lacking) > 0).first()) is not None:
+                raise MissingColumnError(f"some of the columns {list(required)} are absent from {bad['path']}, "
+                                         f"which has the header {bad['header']}")
+        known = {c.lower(): c for c in spelling}
+        layouts = heads.select("header").distinct().limit(2).collect()
+        if not layouts:
+            raise FileNotFoundError(f"no files under {root} match {name_glob!r}")
+        if len(layouts) == 1:
+            names = [known.get(c.lower(), c) for c in layouts[0]["header"]]
+            return _scan(spark, root, name_glob, opts, names).select(
+                *(F.col(f"`{n}`") for n in names), long_line(len(names), opts.sep, opts.quote).alias(EXTRA),
+                *_position())
+        columns = (heads.select(F.posexplode("header")).groupBy(F.lower("col").alias("name"))
+                   .agg(F.min("pos").alias("pos"), F.max("col").alias("col")).orderBy("pos", "name").collect())
+        width = heads.agg(F.max(F.size("header"))).first()[0]
+        places = broadcast_if_small(heads.select(
+            F.col("uri").alias(FILE), F.size("header").alias("_width"),
+            F.array(*(F.array_position(lowered, F.lit(c["name"])).cast("int") for c in columns)).alias("_places")))
+    finally:
+        heads.unpersist()
+    fields = [f"_f{i}" for i in range(width)]
+    lines = _scan(spark, root, name_glob, opts, fields).select(F.array(*fields).alias("_fields"), CORRUPT, *_position())
+    named = [F.try_element_at("_fields", F.nullif(F.col("_places")[i], F.lit(0))).alias(known.get(c["name"], c["col"]))
+             for i, c in enumerate(columns)]
+    # Spark keeps no text of lines as long as the longest header.
+    extra = F.coalesce(long_line(F.col("_width"), opts.sep, opts.quote),
+                       F.when(F.col(CORRUPT).isNull() & (F.col("_width") < width),
+                              F.array_join("_fields", opts.sep, "")))
+    return lines.join(places, FILE).select(*named, extra.alias(EXTRA), *BOOKKEEPING)
 
 
 def long_line_count(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,14 @@ def list_files(spark: SparkSession, root: str | Sequence[str],
                name_glob: str | None = None) -> DataFrame:
     """All files under ``root`` (recursively) whose name matches ``name_glob``.
 
-    Returns ``path, length``; paths are fully qualified URIs as Spark's file
-    sources report them in ``_metadata.file_path``.
+    Returns ``path, uri, length``; ``uri`` is the path as Spark's file sources
+    report it in ``_metadata.file_path``.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     roots = [root] if isinstance(root, str) else list(root)
-    return reader.load(roots).select("path", "length")
+    return reader.load(roots).select("path", F.col("_metadata.file_path").alias("uri"), "length")
 
 
 def _local_uri(path: str) -> str:
@@ -55,33 +56,60 @@ def _local_uri(path: str) -> str:
     return path
 
 
-def _first_record(path: str, sep: str, quote: str) -> list[str]:
+def _records(path: str, sep: str, quote: str, encoding: str) -> Iterator[list[str]]:
+    """The CSV records of one file, decompressed by its suffix; a byte order mark is skipped."""
     import pyarrow.fs as pafs
 
     fs, inner = pafs.FileSystem.from_uri(_local_uri(path))
     with fs.open_input_stream(inner, compression="detect") as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-        reader = csv.reader(text, delimiter=sep, quotechar=quote, doublequote=True)
-        for record in reader:
-            return record
-    return []
+        text = io.TextIOWrapper(raw, encoding="utf-8-sig" if encoding.lower() in ("utf-8", "utf8") else encoding,
+                                newline="")
+        yield from csv.reader(text, delimiter=sep, quotechar=quote, doublequote=True)
 
 
-def read_headers(files: DataFrame, sep: str = ",", quote: str = '"') -> DataFrame:
-    """``path, header``: the first CSV record of every listed file, parsed.
+def read_headers(files: DataFrame, sep: str = ",", quote: str = '"', encoding: str = "UTF-8") -> DataFrame:
+    """``path, uri, header, error``: the column names of every listed file.
 
-    Runs as a distributed ``mapInPandas`` over the file list; an empty file
-    gets an empty header.
+    Each task opens its files and reads one record.  An empty file gets an empty
+    header; one that cannot be read gets none, but the reason.
     """
 
     def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame({
-                "path": pdf["path"],
-                "header": [_first_record(p, sep, quote) for p in pdf["path"]],
-            })
+            headers, errors = [], []
+            for path in pdf["uri"]:
+                try:
+                    headers.append(safe_header(next(_records(path, sep, quote, encoding), [])))
+                    errors.append(None)
+                except (OSError, EOFError, UnicodeError, csv.Error) as e:
+                    headers.append(None)
+                    errors.append(f"{type(e).__name__}: {e}")
+            yield pd.DataFrame({"path": pdf["path"], "uri": pdf["uri"], "header": pd.Series(headers, dtype=object),
+                                "error": pd.Series(errors, dtype=object)})
 
-    return files.select("path").mapInPandas(heads, "path string, header array<string>")
+    return files.select("path", "uri").mapInPandas(
+        heads, "path string, uri string, header array<string>, error string")
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """``path, error`` of the listed files whose content cannot be read to its end."""
+
+    def tried(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            broken = []
+            for path, uri in zip(pdf["path"], pdf["uri"]):
+                fs, inner = pafs.FileSystem.from_uri(_local_uri(uri))
+                try:
+                    with fs.open_input_stream(inner, compression="detect") as raw:
+                        while raw.read(1 << 20):
+                            pass
+                except (OSError, EOFError) as e:
+                    broken.append((path, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(broken, columns=["path", "error"], dtype=object)
+
+    return files.select("path", "uri").mapInPandas(tried, "path string, error string")
 
 
 def safe_header(names: Sequence[str | None]) -> list[str]:
@@ -100,43 +128,6 @@ def safe_header(names: Sequence[str | None]) -> list[str]:
     return out
 
 
-def file_layouts(spark: SparkSession, files: DataFrame, sep: str = ",",
-                 max_layouts: int = 1000) -> list[tuple[list[str], list[str] | None]]:
-    """Group files by header: ``[(column names, paths)]``.
-
-    ``paths`` is None when every file shares one header, so the caller can
-    scan the original root and glob.  Only the distinct headers reach the
-    driver, plus the path lists when files disagree, which a file scan of each
-    group needs anyway.
-    """
-    heads = read_headers(files, sep).cache()
-    try:
-        layouts = [r["header"] for r in
-                   heads.select("header").distinct().limit(max_layouts + 1).collect()]
-        if len(layouts) > max_layouts:
-            raise ValueError(f"more than {max_layouts} distinct CSV headers")
-        if len(layouts) <= 1:
-            return [(safe_header(h), None) for h in layouts]
-        grouped = heads.groupBy("header").agg(F.collect_list("path").alias("paths"))
-        return [(safe_header(r["header"]), sorted(r["paths"])) for r in grouped.collect()]
-    finally:
-        heads.unpersist()
-
-
-def _head_records(path: str, n: int, sep: str, quote: str) -> list[list[str]]:
-    import pyarrow.fs as pafs
-
-    out: list[list[str]] = []
-    fs, inner = pafs.FileSystem.from_uri(_local_uri(path))
-    with fs.open_input_stream(inner, compression="detect") as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-        for record in csv.reader(text, delimiter=sep, quotechar=quote, doublequote=True):
-            out.append(record)
-            if len(out) > n:
-                break
-    return out
-
-
 def read_head_records(files: DataFrame, n: int, sep: str = ",", quote: str = '"') -> DataFrame:
     """The header and first ``n`` records of every listed file, as text.
 
@@ -150,7 +141,7 @@ def read_head_records(files: DataFrame, n: int, sep: str = ",", quote: str = '"'
         for pdf in batches:
             paths, headers, idx, recs = [], [], [], []
             for p in pdf["path"]:
-                got = _head_records(p, n, sep, quote)
+                got = list(islice(_records(p, sep, quote, "UTF-8"), n + 1))
                 for i, r in enumerate(got[1:n + 1]):
                     paths.append(p)
                     headers.append(got[0])
@@ -161,4 +152,4 @@ def read_head_records(files: DataFrame, n: int, sep: str = ",", quote: str = '"'
                                 "index": pd.Series(idx, dtype="int64"),
                                 "record": pd.Series(recs, dtype=object)})
 
-    return files.select("path").mapInPandas(heads, schema)
+    return files.select(F.col("uri").alias("path")).mapInPandas(heads, schema)

@@ -30,6 +30,7 @@ from tableload.operators.joins import broadcast_if_small
 from tableload.operators.quality import schema_report
 from tableload.operators.row_index import index_column_name, with_row_index
 from tableload.operators.typing import BAD, apply_types
+from tableload.sinks.editions import EditionTable
 from tableload.sinks.targets import (JdbcTarget, Target, append_table, new_folder, read_target,
                                      remove_own_folder, replace_table)
 from tableload.sources.csv import BLOCK, EXTRA, FILE, POS, CsvOptions, scan_csv_text
@@ -257,6 +258,22 @@ def scan_remote(spark: SparkSession, files: DataFrame, staging: str | None = Non
     return scan_typed(spark, root, None)
 
 
+def load_editions(lines: DataFrame, announced: DataFrame, table: EditionTable,
+                  declared: Mapping[str, str] | None = None) -> None:
+    """Bring ``table`` up to the file editions ``announced (file_name, edition)``.
+
+    ``lines`` has the raw lines of those editions: both columns, ``line_no`` counted
+    from the edition's first, and the fields as text.  Fields are typed by name, and
+    values that fail their type become null.  ``index`` is the 0-based place in the
+    edition.
+    """
+    declared = declared or yellow_declared()
+    keys = ("file_name", "edition", "line_no")
+    typed = apply_types(lines.select(*keys, *(c for c in lines.columns if c in declared)), declared, keep=keys, count_bad=False)
+    table.apply(typed.select("file_name", "edition", (F.col("line_no") - 1).alias("index"),
+                             *(c for c in typed.columns if c not in keys)), announced)
+
+
 def preview_files(spark: SparkSession, source_root: str, name_glob: str | None,
                   n: int = 5, declared: Mapping[str, str] | None = None) -> DataFrame:
     """The first ``n`` lines of every matching file, typed, with ``file_name``

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: The folders that ``saved`` made within ``folders_made``.
+_made: list[str] | None = None
+
+
+@contextmanager
+def folders_made() -> Iterator[list[str]]:
+    """Lists the folders that ``saved`` makes meanwhile, so that they can be deleted
+    once what was read from them is written elsewhere."""
+    global _made
+    before, _made = _made, []
+    try:
+        yield _made
+    finally:
+        _made = before
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -24,6 +43,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     did it, and the planner knows its size.
     """
     folder = new_folder(df.sparkSession, purpose)
+    if _made is not None:
+        _made.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

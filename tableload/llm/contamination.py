@@ -144,11 +144,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     """``docs`` without the contaminated rows, all columns kept."""
     report = find_contamination(docs, items, doc_id, text, **options)
     bad = saved(report.where("contaminated")
-                .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(),
-                "contaminated")
+                .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct(),
+                "contaminated").alias("_mark")
     rows = docs.alias("_docs")
-    return rows.join(bad, F.col("_id").eqNullSafe(F.col(f"_docs.{doc_id}"))
-                     & (F.col("_key") == text_key(f"_docs.{text}")), "left_anti")
+    return rows.join(bad, F.col("_mark.id").eqNullSafe(F.col(f"_docs.{doc_id}"))
+                     & (F.col("_mark.key") == text_key(f"_docs.{text}")), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,10 +30,12 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "guess")
 
 CONTEXT_WORDS = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "credential",
-                 "apikey", "api_key", "api-key", "access_key", "private_key", "login")
-#: A value after a context word; the separator may be a sign or the word "is".
+                 "apikey", "api_key", "api-key", "access_key", "private_key", "login", "pass")
+#: A value after a context word, there or on the next line; the separator may be a
+#: sign such as = or =>, or the word "is".
 CONTEXT = re.compile(r"(?<![a-z0-9])(?:" + "|".join(map(re.escape, CONTEXT_WORDS)) + r")s?[\"']?"
-                     r"[ \t]*(?:[:=]|[ \t]is[ \t])[ \t]*[\"']?([^\s\"'<>,;]{6,})", re.ASCII | re.IGNORECASE)
+                     r"(?:[ \t]*(?::=|=>|==?|:)|[ \t]+is(?:[ \t]*:|(?=[ \t])))[ \t]*(?:\r?\n[ \t]*)?[\"']?"
+                     r"([^\s\"'<>,;]{6,})", re.ASCII | re.IGNORECASE)
 #: Guesses, as a power of ten, that a value in a credential's place must take.
 MIN_GUESSES = 9.0
 

@@ -163,16 +163,16 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         "doc_id", "text_key", "group",
         (F.struct(F.col("doc_id").isNull(), "doc_id", "text_key") == F.col("first")).alias("stays"))
     of = saved(of, "kept")
-    row = [F.col("_id").eqNullSafe(F.col(f"_docs.{doc_id}")), F.col("_key") == text_key(f"_docs.{text}")]
-    gone = of.where(~F.col("stays")).select(F.col("doc_id").alias("_id"),
-                                           F.col("text_key").alias("_key")).distinct()
+    row = [F.col("_mark.id").eqNullSafe(F.col(f"_docs.{doc_id}")), F.col("_mark.key") == text_key(f"_docs.{text}")]
+    gone = of.where(~F.col("stays")).select(F.col("doc_id").alias("id"),
+                                           F.col("text_key").alias("key")).distinct()
     repeated = saved(of.where("stays").groupBy("doc_id", "text_key").count().where("count > 1")
-                     .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "repeated")
-    left = docs.alias("_docs").join(saved(gone, "gone"), row[0] & row[1], "left_anti")
+                     .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "repeated").alias("_mark")
+    left = docs.alias("_docs").join(saved(gone, "gone").alias("_mark"), row[0] & row[1], "left_anti")
     if repeated.isEmpty():
         return left
-    once = left.alias("_docs").join(repeated, row[0] & row[1], "left_semi")
-    once = once.withColumn("_key", text_key(text)).dropDuplicates([doc_id, "_key"]).drop("_key")
+    once = left.alias("_docs").join(repeated, row[0] & row[1], "left_semi") \
+        .dropDuplicates([doc_id, text])
     return left.alias("_docs").join(repeated, row[0] & row[1], "left_anti").unionByName(once)
 
 

@@ -44,13 +44,15 @@ def gram_counts(text: bytes | None, tables: tuple[np.ndarray, np.ndarray]) -> np
     """How often each bucket occurs among the words and word pairs of a UTF-8 text.
 
     Word hashes are differences of a running sum, so no word is handled alone.
+    Long texts are cut between words; only a word longer than a block is cut itself.
     """
     counts, at, text = np.zeros(1 << BUCKET_BITS, np.int64), 0, text or b""
     powers, inverse = tables
+    last = np.zeros(0, np.uint64)
     while at < len(text):
         end = min(at + BLOCK, len(text))
-        if end < len(text):  # cut at a space, if the block has one
-            end = max(text.rfind(b" ", at, end), at) + 1 if b" " in text[at:end] else end
+        if end < len(text) and len(gaps := np.flatnonzero(np.frombuffer(text, np.uint8, end - at, at) <= 32)):
+            end = at + int(gaps[-1]) + 1
         codes = np.frombuffer(text[at:end].translate(LOWER_BYTES), np.uint8)
         in_word = np.concatenate([[False], codes > 32, [False]])
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
@@ -59,7 +61,8 @@ def gram_counts(text: bytes | None, tables: tuple[np.ndarray, np.ndarray]) -> np
                                                                  dtype=np.uint64)])
         words = (sums[stops] - sums[starts]) * inverse[starts]
         words ^= words >> np.uint64(29)
-        pairs = (words[:-1] * np.uint64(3) + words[1:]) ^ np.uint64(BASE)
+        row = np.concatenate([last, words])  # the pair over the cut counts too
+        pairs, last = (row[:-1] * np.uint64(3) + row[1:]) ^ np.uint64(BASE), row[-1:]
         for hashes in (words, pairs):
             counts += np.bincount((hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - BUCKET_BITS),
                                   minlength=len(counts)).astype(np.int64)

@@ -46,17 +46,18 @@ def letter_table() -> np.ndarray:
 def _subwords(text: str, letters: np.ndarray) -> Iterator[np.ndarray]:
     """Bucket numbers of the subwords of ``text``, block by block.  All that is
     not a letter counts as a word's edge."""
-    for at in range(0, len(text), BLOCK):
-        codes = np.frombuffer(f" {text[at:at + BLOCK].lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    text, ahead = f" {text.lower()} ", len(FACTORS) - 1
+    for at in range(0, len(text), BLOCK):  # with what a subword that begins in the block needs of the next
+        codes = np.frombuffer(text[at:at + BLOCK + ahead].encode("utf-32-le", "replace"), np.uint32)
         is_letter = letters[codes]
         codes = np.where(is_letter, codes, np.uint32(0))
         hashes = np.zeros(len(codes), np.uint32)
         any_letter = np.zeros(len(codes), bool)
         for n, factor in enumerate(FACTORS):
-            size = len(codes) - n
-            hashes = (hashes[:size] ^ (codes[n:] + np.uint32(n + 1))) * factor
+            size = max(min(BLOCK, len(codes) - n), 0)
+            hashes = (hashes[:size] ^ (codes[n:n + size] + np.uint32(n + 1))) * factor
             hashes ^= hashes >> np.uint32(15)
-            any_letter = any_letter[:size] | is_letter[n:]
+            any_letter = any_letter[:size] | is_letter[n:n + size]
             yield (hashes[any_letter] * FACTORS[0]) >> np.uint32(32 - BUCKET_BITS)
 
 

@@ -171,12 +171,12 @@ def apply_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sourc
     each = mix.groupBy("doc_id", "text_key").agg(
         (F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("times"))
     chance = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    copies = each.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                         F.floor(F.col("times") + chance).cast("int").alias("_copies")).where("_copies > 0")
-    rows = docs.alias("_docs").join(copies, F.col("_id").eqNullSafe(F.col(f"_docs.{doc_id}"))
-                                    & (F.col("_key") == text_key(f"_docs.{text}")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .select(*(F.col(f"_docs.`{c}`") for c in docs.columns))
+    copies = each.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"),
+                         F.floor(F.col("times") + chance).cast("int").alias("copies")).where("copies > 0")
+    rows = docs.alias("_docs").join(copies.alias("_mark"), F.col("_mark.id").eqNullSafe(F.col(f"_docs.{doc_id}"))
+                                    & (F.col("_mark.key") == text_key(f"_docs.{text}")))
+    return rows.select(F.explode(F.sequence(F.lit(1), F.col("_mark.copies"))), F.struct("_docs.*").alias("row")) \
+        .select("row.*")
 
 
 def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

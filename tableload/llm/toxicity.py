@@ -226,16 +226,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """Fit a model on at most about ``MAX_TOXIC`` toxic and ``MAX_CLEAN`` clean
     texts of ``docs``, picked by a hash of their ids; ``labels`` has the id and
     1 or 0.  Texts over ``MAX_CHARS`` characters are scored but not learned from."""
-    known = labels.select(F.col(doc_id).alias("_id"), F.col(toxic).cast("int").alias("_toxic")).dropna().distinct()
-    counts = {r[0]: r[1] for r in known.groupBy("_toxic").count().collect()}
-    chance = F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("_toxic") == 1, MAX_TOXIC / max(counts.get(1, 0), 1)) \
+    known = labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna().distinct()
+    counts = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
+    share = F.when(F.col("toxic") == 1, MAX_TOXIC / max(counts.get(1, 0), 1)) \
         .otherwise(MAX_CLEAN / max(counts.get(0, 0), 1))
     picked = saved(known.where(chance < share), "labelled")  # bounded by the two limits
-    texts = (docs.where(F.length(text).between(1, MAX_CHARS))
-             .join(F.broadcast(picked), F.col(doc_id) == F.col("_id"))
-             .select(F.col(text).alias("text"), "_toxic").distinct().collect())
-    by = {k: sorted(r["text"] for r in texts if r["_toxic"] == k) for k in (0, 1)}
+    texts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+             .where(F.length("text").between(1, MAX_CHARS))
+             .join(F.broadcast(picked), "id").select("text", "toxic").distinct().collect())
+    by = {k: sorted(r["text"] for r in texts if r["toxic"] == k) for k in (0, 1)}
     return fit(by[1], by[0], counts.get(1, 0) / max(counts.get(0, 0), 1))
 
 

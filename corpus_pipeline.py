@@ -6,7 +6,7 @@ Run it over a folder of tables that has ``documents`` and ``benchmark``:
 
 Every stage takes the documents that the one before it kept.  What it returns
 is written to the shared folder and read again, so a lost executor costs at
-most the work of one stage.
+most the work of one stage; what earlier stages wrote is then deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tableload.llm import contamination, fingerprints, language, mixing, token_store
-from tableload.llm.common import read_table, saved
+from tableload.llm.common import folders_made, read_table, saved
+from tableload.sinks.targets import remove_own_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    with folders_made() as made:
+        for name, stage in STAGES:
+            before = len(made)
+            docs = saved(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+            # Of the last stage all is kept: its list of token files tells which ones count.
+            for folder in made[:before] if name == STAGES[-1][0] else made[:-1]:
+                remove_own_folder(spark, folder)
+            del made[:-1]
     return docs
 
 

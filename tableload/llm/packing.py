@@ -26,8 +26,10 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 TOKENIZER = "byte_bpe_50k.json"
 #: Bytes of text cut into tokens at once.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
 MARK = "\x00"
+#: Where more pieces part: a line break between words, and a sign after a word.
+LINE_BREAK, SIGN = r"(\S)\n(\pL)", r"([\pL\pN])([!-/:-@\[-`{-~])"
 #: A space that is no single space before a word, and the mark itself.
 UNUSUAL_SPACE = r"\x00| [\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]| \z"
 
@@ -35,13 +37,18 @@ UNUSUAL_SPACE = r"\x00| [\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]| \z"
 def tokenize_spaced(known: KnownWords, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all ``texts`` in a row and the number in each; null is empty.
 
-    For tokenizers that join a single space to the word after it and never look
-    beyond: text cut before such spaces has the same tokens, and each different
-    piece is encoded once.  Texts with other spaces are encoded whole.
+    For tokenizers that join a single space to the word after it, keep words and
+    signs apart and never look beyond: text cut there has the same tokens, and each
+    different piece is encoded once.  Texts with other spaces, or with a special
+    token spelled out, are encoded whole.
     """
     texts = pc.fill_null(texts, "")
     whole = pc.match_substring_regex(texts, UNUSUAL_SPACE)
-    cut = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", MARK + " "), MARK)
+    for token in known.tokenizer.get_added_tokens_decoder().values():
+        whole = pc.or_(whole, pc.match_substring(texts, token.content))
+    parted = pc.replace_substring(pc.if_else(whole, "", texts), " ", MARK + " ")
+    parted = pc.replace_substring_regex(parted, LINE_BREAK, f"\\1{MARK}\n{MARK}\\2")
+    cut = pc.split_pattern(pc.replace_substring_regex(parted, SIGN, f"\\1{MARK}\\2"), MARK)
     pieces = cut.flatten().dictionary_encode()
     ids, length = known.encode(pieces.dictionary.to_pylist(), pieces.indices.to_numpy())
     bounds = np.concatenate([[0], np.cumsum(length)])[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
@@ -49,7 +56,8 @@ def tokenize_spaced(known: KnownWords, texts: pa.Array) -> tuple[np.ndarray, np.
     if not len(at):
         return ids, np.diff(bounds)
     each = np.split(ids, bounds[1:-1])
-    for i, found in zip(at, known.tokenizer.encode_batch_fast(texts.take(pa.array(at)).to_pylist(), add_special_tokens=False)):
+    unusual = texts.take(pa.array(at)).to_pylist()
+    for i, found in zip(at, known.tokenizer.encode_batch_fast(unusual, add_special_tokens=False)):
         each[i] = np.array(found.ids, np.uint32)
     return np.concatenate(each), np.array([len(e) for e in each], np.int64)
 

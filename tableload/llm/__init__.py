@@ -12,5 +12,8 @@ of ``(spark, tables_dir)`` that applies it to a folder of tables:
 * ``toxicity``        - toxic text, tolerant of disguised insults;
 * ``importance``      - sampling text that resembles a target corpus;
 * ``neighbours``      - approximate nearest neighbours over a graph;
-* ``web_archive``     - web pages written to and read from WARC files.
+* ``web_archive``     - web pages written to and read from WARC files;
+* ``spelling``        - spelling variants of words and the forms they stand for;
+* ``packing``         - token sequences of one length without padding;
+* ``conversations``   - conversations repaired so that roles take turns.
 """

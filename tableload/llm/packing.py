@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.llm.common import read_table, saved
-from tableload.llm.token_store import KnownWords, kept_by_worker
+from tableload.llm.token_store import SIGN, KnownWords, kept_by_worker
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -28,8 +28,8 @@ TOKENIZER = "byte_bpe_50k.json"
 #: Bytes of text cut into tokens at once.
 BATCH_BYTES = 1 << 22
 MARK = "\x00"
-#: Where more pieces part: a line break between words, and a sign after a word.
-LINE_BREAK, SIGN = r"(\S)\n(\pL)", r"([\pL\pN])([!-/:-@\[-`{-~])"
+#: A line break between words, where pieces part too.
+LINE_BREAK = r"(\S)\n(\pL)"
 #: A space that is no single space before a word, and the mark itself.
 UNUSUAL_SPACE = r"\x00| [\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]| \z"
 

@@ -37,12 +37,14 @@ RANK_BITS = 512
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 #: Tokens after which a task starts its next file; a document is never split.
-FILE_TOKENS = 1 << 23
+FILE_TOKENS = 1 << 22
 #: Characters of text cut into tokens at once.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 21
 WORDS_PER_CALL = 2000
 #: Words whose token ids a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
+#: A sign after a letter or digit, which always begins a token.
+SIGN = r"([\pL\pN])([!-/:-@\[-`{-~])"
 
 
 def encode_file(doc_ids: Sequence[int | None], lengths: np.ndarray, tokens: np.ndarray) -> bytes:
@@ -129,9 +131,11 @@ def _encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         each = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
     mark, text = marks[0]
-    joined = [text.join([*words[i:i + WORDS_PER_CALL], ""]) for i in range(0, len(words), WORDS_PER_CALL)]
+    # One call after the other: what the tokenizer returns is far larger than its ids.
     found = np.concatenate([np.zeros(0, np.uint32), *(
-        np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False))])
+        np.array(tokenizer.encode_batch_fast([text.join([*words[i:i + WORDS_PER_CALL], ""])],
+                                             add_special_tokens=False)[0].ids, np.uint32)
+        for i in range(0, len(words), WORDS_PER_CALL))])
     ends = np.flatnonzero(found == mark)
     return found[found != mark], np.diff(ends, prepend=-1) - 1
 
@@ -181,13 +185,13 @@ def kept_by_worker(key: int, make: Callable[[], KnownWords]) -> KnownWords:
 def tokenize(known: KnownWords, texts: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all ``texts`` in a row and the number in each; null is empty.
 
-    Only for tokenizers that neither keep white space nor join what it parts:
-    each distinct run of other characters is then encoded once.  ``any_case``
-    says that the tokenizer itself puts text in lower case.
+    Only for tokenizers that neither keep white space nor join what it parts, or
+    words with signs: each distinct piece between is then encoded once.
+    ``any_case`` says that the tokenizer itself puts text in lower case.
     """
     texts = pc.fill_null(texts, "")
     if any_case and not pc.any(pc.match_substring(texts, "<")).as_py():  # special tokens keep their case
-        texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), SIGN, r"\1 \2")
     runs = pc.ascii_split_whitespace(texts)
     words = runs.flatten().dictionary_encode()
     ids, length = known.encode(words.dictionary.to_pylist(), words.indices.to_numpy())
@@ -229,6 +233,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, doc_id: str
             whole, tokens = np.concatenate(tokens), []  # the parts are not held beside the whole
             publish(path, encode_file(ids, np.concatenate(lengths), whole))
             ids, lengths, held, nth = [], [], 0, nth + 1
+            pa.default_memory_pool().release_unused()
             return pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(row, [pa.string()] + [pa.int64()] * 4)],
                 ["path", "part", "nth", "n_docs", "n_tokens"])

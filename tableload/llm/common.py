@@ -27,12 +27,15 @@ _made: list[str] | None = None
 @contextmanager
 def folders_made() -> Iterator[list[str]]:
     """Lists the folders that ``saved`` makes meanwhile, so that they can be deleted
-    once what was read from them is written elsewhere."""
+    once what was read from them is written elsewhere.  Those still listed at the end
+    count as made within the surrounding ``folders_made``, if any."""
     global _made
     before, _made = _made, []
     try:
         yield _made
     finally:
+        if before is not None:
+            before += _made
         _made = before
 
 

@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by largest inner product, over a graph.
 
-The graph links every vector to the nearest ones known.  It starts from random
-projections: vectors on the same side of several planes are compared within
-groups of bounded size.  Then neighbours of neighbours are joined: every vector
-introduces its neighbours to each other, and each keeps the nearest.  A search
-walks the graph greedily, opening the most promising vectors first.
+The graph links every vector to the nearest ones known.  It starts from
+groups of vectors that lie on the same side of random planes.  Then neighbours
+of neighbours are joined, again and again: every vector introduces those linked
+to it to each other, and each keeps the nearest.  Two that have met are not
+introduced again by the same links, and it ends when few links are new.  A
+search walks the graph greedily, opening the most promising vectors first.
 
 While the graph is built, vectors are rounded to one byte per component, each
 on a scale of its own, so a long vector costs the others no precision; results
@@ -21,17 +22,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableload.llm.common import read_table, saved
+from tableload.llm.common import folders_made, read_table, saved
+from tableload.sinks.targets import remove_own_folder
 
 DEGREE = 32
-#: Ways to split the vectors into groups, and vectors in a group.
-SPLITS, GROUP = 10, 2048
-DESCENT_ROUNDS = 1
+#: Ways to split the vectors into first groups, and the most vectors in a group.
+SPLITS, GROUP = 8, 2048
+#: The graph is done when no more than this share of its links is new.
+SETTLED = 0.15
 #: Vectors opened per query in each round of a search.
-BEAM = (32, 128, 128, 128)
+BEAM = (32, 128, 128)
 #: Vectors that planes are fitted on.
 SAMPLE = 4096
 LISTS = "id long, found array<long>, scores array<float>"
+#: Lists that also tell which of their links are new.
+GRAPH = LISTS + ", fresh array<boolean>"
 
 
 def distinct_vectors(vectors: DataFrame, vec_id: str, embedding: str, keep: int) -> DataFrame:
@@ -92,30 +97,38 @@ def _top(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.nd
     return order[np.arange(len(r)) - np.searchsorted(r, r) < k]
 
 
-def _lists(names: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    """One list of the ``k`` best per row that has any; ``rows`` index ``names``."""
+def _lists(names: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int,
+           fresh: np.ndarray | None = None) -> pa.RecordBatch:
+    """One list of the ``k`` best per row that has any; ``rows`` index ``names``.
+    Of an id that a row has twice the first entry counts."""
     best = _top(rows, ids, scores, k)
     r = rows[best]
     first = np.flatnonzero(np.diff(r, prepend=-1))
     offsets = pa.array(np.append(first, len(r)), pa.int32())
+    columns = [ids[best], scores[best].astype(np.float32)] + ([] if fresh is None else [fresh[best]])
     return pa.RecordBatch.from_arrays(
-        [pa.array(names[r[first]]), pa.ListArray.from_arrays(offsets, pa.array(ids[best])),
-         pa.ListArray.from_arrays(offsets, pa.array(scores[best].astype(np.float32)))],
-        ["id", "found", "scores"])
+        [pa.array(names[r[first]]), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)],
+        ["id", "found", "scores", "fresh"][:1 + len(columns)])
 
 
-def _merged(lists: DataFrame, k: int) -> DataFrame:
-    """Lists of the same id joined into one of the ``k`` best."""
+def _merged(known: DataFrame | None, new: DataFrame, k: int) -> DataFrame:
+    """``known`` and ``new`` lists of the same id joined into one of the ``k``
+    best, with ``fresh`` true for links that only the new ones have."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found, scores = pc.list_flatten(pc.list_flatten(b.column(1))), pc.list_flatten(pc.list_flatten(b.column(2)))
-            inner = pc.list_value_length(pc.list_flatten(b.column(1))).to_numpy()
-            of = pc.list_parent_indices(b.column(1)).to_numpy().repeat(inner)
-            yield _lists(b.column(0).to_numpy(), of, found.to_numpy(), scores.to_numpy(), k)
+            lists = pc.list_flatten(b.column(1))
+            sizes = pc.list_value_length(lists).to_numpy()
+            of = pc.list_parent_indices(b.column(1)).to_numpy().repeat(sizes)
+            fresh = pc.list_flatten(b.column(3)).to_numpy(zero_copy_only=False).repeat(sizes)
+            ids, scores = pc.list_flatten(lists).to_numpy(), pc.list_flatten(pc.list_flatten(b.column(2))).to_numpy()
+            first = np.argsort(fresh, kind="stable")  # a known link stays known
+            yield _lists(b.column(0).to_numpy(), of[first], ids[first], scores[first], k, fresh[first])
 
-    both = lists.groupBy("id").agg(F.collect_list(F.struct("found", "scores")).alias("all"))
-    return both.select("id", F.col("all.found").alias("found"), F.col("all.scores").alias("scores")) \
-        .mapInArrow(merge, LISTS)
+    lists = new.select("id", "found", "scores", F.lit(True).alias("fresh"))
+    if known is not None:
+        lists = known.select("id", "found", "scores", F.lit(False).alias("fresh")).union(lists)
+    both = lists.groupBy("id").agg(F.collect_list(F.struct("found", "scores", "fresh")).alias("all"))
+    return both.select("id", "all.found", "all.scores", "all.fresh").mapInArrow(merge, GRAPH)
 
 
 def _first_lists(vectors: DataFrame, n: int, degree: int, splits: int, group: int, seed: int) -> DataFrame:
@@ -159,54 +172,80 @@ def _first_lists(vectors: DataFrame, n: int, degree: int, splits: int, group: in
 
 
 def _introduced(graph: DataFrame, vectors: DataFrame, degree: int) -> DataFrame:
-    """Lists of what neighbours of the same vector are to each other, where
-    better than the worst that they have."""
-    links = graph.select("id", F.explode("found").alias("other"))
-    # A vector that many others point to takes part with as many of them as it
-    # has neighbours itself.
-    back = links.withColumn("nth", F.row_number().over(Window.partitionBy("other").orderBy(F.xxhash64("id", "other")))) \
-        .where(F.col("nth") <= degree).select(F.col("other").alias("host"), F.col("id").alias("guest"))
-    guests = links.select(F.col("id").alias("host"), F.col("other").alias("guest")).union(back).distinct()
+    """Lists of what vectors linked to the same one are to each other, where
+    better than the worst that they have and at least one of the links is new."""
+    links = graph.select("id", F.explode(F.arrays_zip("found", "fresh")).alias("link")) \
+        .select("id", F.col("link.found").alias("other"), F.col("link.fresh").alias("fresh"))
+    # Any number may point to one vector.  They are dealt out to parts of bounded
+    # size, and its own neighbours take part in each.
+    popular = links.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / (2 * degree)).alias("parts")) \
+        .where("parts > 1").withColumnRenamed("other", "host")
+    parts = F.coalesce("parts", F.lit(1))
+    own = graph.withColumnRenamed("id", "host").join(popular, "host", "left") \
+        .select("host", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "found", "fresh") \
+        .select("host", "part", F.explode(F.arrays_zip("found", "fresh")).alias("link")) \
+        .select("host", "part", F.col("link.found").alias("guest"), F.col("link.fresh").alias("fresh"))
+    back = links.withColumnRenamed("other", "host").join(popular, "host", "left") \
+        .select("host", F.pmod(F.xxhash64("id", "host"), parts).alias("part"), F.col("id").alias("guest"), "fresh")
+    guests = own.union(back).groupBy("host", "part", "guest").agg(F.max("fresh").alias("fresh"))
     worst = graph.select(F.col("id").alias("guest"),
                          F.when(F.size("scores") >= degree, F.array_min("scores"))
                          .otherwise(float("-inf")).cast("float").alias("worst"))
     known = vectors.select(F.col("id").alias("guest"), "bytes").join(worst, "guest", "left") \
         .fillna(float("-inf"), ["worst"])
-    met = guests.join(known, "guest").groupBy("host").agg(
+    met = guests.join(known, "guest").groupBy("host", "part").agg(
         F.collect_list("guest").alias("guest"), F.collect_list("bytes").alias("bytes"),
-        F.collect_list("worst").alias("worst"))
+        F.collect_list("worst").alias("worst"), F.collect_list("fresh").alias("fresh")) \
+        .where(F.array_contains("fresh", True)).select("guest", "bytes", "worst", "fresh")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids, worst = (pc.list_flatten(b.column(i)).to_numpy() for i in (1, 3))
-            x, scales = _unpack(pc.list_flatten(b.column(2)))
-            ends = np.cumsum(pc.list_value_length(b.column(1)).to_numpy())
+        for b in (batch.slice(at, 1024) for batch in batches for at in range(0, len(batch), 1024)):
+            ids, worst, fresh = (pc.list_flatten(b.column(i)).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
+            x, scales = _unpack(pc.list_flatten(b.column(1)))
+            ends = np.cumsum(pc.list_value_length(b.column(0)).to_numpy())
             rows, others, scores = [], [], []
             for start, end in zip([0, *ends], ends):
                 products = (x[start:end] @ x[start:end].T * scales[start:end]).astype(np.float32)
                 np.fill_diagonal(products, -np.inf)
-                a, c = np.nonzero(products > worst[start:end, None])
+                new = fresh[start:end]
+                a, c = np.nonzero((products > worst[start:end, None]) & (new[:, None] | new))
                 rows.append(a + start), others.append(c + start), scores.append(products[a, c])
             names, rows = np.unique(ids[np.concatenate(rows)], return_inverse=True)
             yield _lists(names, rows, ids[np.concatenate(others)], np.concatenate(scores), degree)
 
-    return met.select("host", "guest", "bytes", "worst").mapInArrow(meet, LISTS)
+    return met.mapInArrow(meet, LISTS)
 
 
 def build_graph(vectors: DataFrame, degree: int = DEGREE, splits: int = SPLITS, group: int = GROUP,
-                rounds: int = DESCENT_ROUNDS, seed: int = 5) -> DataFrame:
-    """``id, found, scores``: up to ``degree`` near neighbours of every vector.
-    ``vectors`` has ``id``, ``vector`` and ``bytes``."""
-    n = vectors.count()
+                settled: float = SETTLED, seed: int = 5) -> DataFrame:
+    """``id, found, scores, fresh``: up to ``degree`` near neighbours of every
+    vector.  ``vectors`` has ``id``, ``vector`` and ``bytes``.
+
+    Links only ever change for better ones, so the rounds come to an end.
+    """
+    spark, n = vectors.sparkSession, vectors.count()
     if not n:
-        return vectors.sparkSession.createDataFrame([], LISTS)
-    graph = saved(_merged(_first_lists(vectors, n, degree, splits, group, seed), degree), "graph")
-    for _ in range(rounds if n > group else 0):  # one group has compared all already
-        better = graph.union(_introduced(graph, vectors, degree))
-        graph = saved(_merged(better, degree), "graph")
+        return spark.createDataFrame([], GRAPH)
+    # Fewer vectors start from smaller groups, down to a few times a list's length.
+    group = min(group, max(4 * degree, n // 8))
+    with folders_made() as made:
+        graph = saved(_merged(None, _first_lists(vectors, n, degree, splits, group, seed), degree), "graph")
+        new = links = 1
+        while new > settled * links:
+            graph = saved(_merged(graph, _introduced(graph, vectors, degree), degree), "graph")
+            _keep_last(spark, made)
+            new, links = graph.select(F.explode("fresh").alias("fresh")) \
+                .agg(F.count_if("fresh"), F.count(F.lit(1))).first()
     return graph
 
 
+def _keep_last(spark: SparkSession, made: list[str]) -> None:
+    """Delete all folders of ``made`` but the last, which was written from them."""
+    for folder in made[:-1]:
+        remove_own_folder(spark, folder)
+    del made[:-1]
+
+
 def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int,
            beam: tuple[int, ...] = BEAM) -> DataFrame:
     """``id, found, scores``: about the ``k`` best for each of ``queries``, which
@@ -221,7 +260,7 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int,
             .groupBy("id").agg(F.collect_list("other").alias("near"), F.collect_list("bytes").alias("near_bytes")))
     near = saved(near.withColumnRenamed("id", "opened"), "near")
     asked = queries.select("id").join(vectors.select("id", "bytes"), "id")
-    found = saved(queries.select("id").join(graph, "id"), "found")
+    found = saved(queries.select("id").join(graph, "id").drop("fresh"), "found")
     done = asked.select("id", F.array().cast("array<long>").alias("done"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,13 +282,13 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int,
         opening = saved(opening, "opening")
         steps = opening.select("id", F.explode("opening").alias("opened")).join(asked, "id").join(near, "opened")
         looked = steps.select("id", "bytes", "near", "near_bytes").mapInArrow(look, LISTS)
-        found = saved(_merged(found.union(looked), width), "found")
+        found = saved(_merged(found, looked, width).drop("fresh"), "found")
         done = opening.select("id", F.concat("done", "opening").alias("done"))
     return found
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
-            embedding: str = "embedding") -> DataFrame:
+            embedding: str = "embedding", splits: int = SPLITS, group: int = GROUP) -> DataFrame:
     """``query_id, rank, vec_id, score``: up to ``k`` nearest rows of ``vectors``
     for each id in ``queries``, itself left out, equal scores by smaller id.
 
@@ -274,7 +313,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
         .join(queries.select(F.col(queries.columns[0]).alias("asked")).distinct(), "asked")
     asked = saved(valid.join(nodes.select("id", "vector"), F.col("v") == F.col("vector"))
                   .select("asked", "id", "vector"), "queries")
-    found = search(build_graph(nodes), nodes, asked.select("id").distinct(), 2 * k)
+    with folders_made() as made:
+        found = search(build_graph(nodes, splits=splits, group=group), nodes,
+                       asked.select("id").distinct(), 2 * k)
+        _keep_last(vectors.sparkSession, made)
     # Rank by rounding, then exactly: twice as many as asked for leave room for its errors.
     near = found.select("id", F.explode(F.slice("found", 1, 2 * k)).alias("other")) \
         .union(asked.select("id", F.col("id").alias("other")).distinct())

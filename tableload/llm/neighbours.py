@@ -32,6 +32,8 @@ SPLITS, GROUP = 8, 2048
 SETTLED = 0.15
 #: Vectors opened per query in each round of a search.
 BEAM = (32, 128, 128)
+#: Queries that meet a vector they all open in one place.
+MEETING = 1024
 #: Vectors that planes are fitted on.
 SAMPLE = 4096
 LISTS = "id long, found array<long>, scores array<float>"
@@ -252,36 +254,43 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int,
     are ids of vectors of the graph, by rounded products.
 
     Every round opens each query's best vectors not opened yet and looks at
-    their neighbours.
+    their neighbours.  Queries that open the same vector meet it together, so its
+    neighbours are sent once for all of them.
     """
     width = max(k, *beam)
     parts = vectors.select(F.col("id").alias("other"), "bytes")
-    near = (graph.select("id", F.posexplode("found").alias("at", "other")).join(parts, "other")
+    near = (graph.select("id", F.explode("found").alias("other")).join(parts, "other")
             .groupBy("id").agg(F.collect_list("other").alias("near"), F.collect_list("bytes").alias("near_bytes")))
     near = saved(near.withColumnRenamed("id", "opened"), "near")
-    asked = queries.select("id").join(vectors.select("id", "bytes"), "id")
+    asked = saved(queries.select("id").join(vectors.select("id", "bytes"), "id"), "asked")
     found = saved(queries.select("id").join(graph, "id").drop("fresh"), "found")
     done = asked.select("id", F.array().cast("array<long>").alias("done"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if not len(b):
-                continue
-            names, row = np.unique(b.column(0).to_numpy(), return_inverse=True)
-            query, sizes = _unpack(b.column(1))[0], pc.list_value_length(b.column(2)).to_numpy()
-            of = np.repeat(np.arange(len(b)), sizes)
-            near, scales = _unpack(pc.list_flatten(b.column(3)))
-            scores = (np.einsum("ij,ij->i", query[of], near) * scales).astype(np.float32)
-            ids = pc.list_flatten(b.column(2)).to_numpy()
-            other = ids != names[row[of]]
-            yield _lists(names, row[of][other], ids[other], scores[other], width)
+        for b in (batch.slice(at, 2048) for batch in batches for at in range(0, len(batch), 2048)):
+            ids, worst, near = (pc.list_flatten(b.column(i)).to_numpy() for i in (0, 2, 3))
+            query, (other, scales) = _unpack(pc.list_flatten(b.column(1)))[0], _unpack(pc.list_flatten(b.column(4)))
+            ends, near_ends = (np.cumsum(pc.list_value_length(b.column(i)).to_numpy()) for i in (0, 3))
+            rows, others, scores = [], [], []
+            for start, end, first, last in zip([0, *ends], ends, [0, *near_ends], near_ends):
+                products = (query[start:end] @ other[first:last].T * scales[first:last]).astype(np.float32)
+                a, c = np.nonzero((products >= worst[start:end, None]) & (ids[start:end, None] != near[first:last]))
+                rows.append(a + start), others.append(c + first), scores.append(products[a, c])
+            names, rows = np.unique(ids[np.concatenate(rows)], return_inverse=True)
+            yield _lists(names, rows, near[np.concatenate(others)], np.concatenate(scores), width)
 
+    worst = F.when(F.size("scores") >= width, F.array_min("scores")).otherwise(float("-inf")).cast("float")
     for size in beam:
-        state = found.join(done, "id")
-        opening = state.select("id", "done", F.slice(F.array_except("found", "done"), 1, size).alias("opening"))
-        opening = saved(opening, "opening")
-        steps = opening.select("id", F.explode("opening").alias("opened")).join(asked, "id").join(near, "opened")
-        looked = steps.select("id", "bytes", "near", "near_bytes").mapInArrow(look, LISTS)
+        opening = saved(found.join(done, "id").select(
+            "id", "done", F.slice(F.array_except("found", "done"), 1, size).alias("opening"), worst.alias("worst")), "opening")
+        steps = opening.select("id", "worst", F.explode("opening").alias("opened"))
+        # Any number of queries may open one vector; they are dealt out to parts of bounded size.
+        popular = steps.groupBy("opened").agg(F.ceil(F.count(F.lit(1)) / MEETING).alias("parts")).where("parts > 1")
+        met = (steps.join(popular, "opened", "left").join(asked, "id")
+               .groupBy("opened", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).alias("part"))
+               .agg(F.collect_list("id").alias("ids"), F.collect_list("bytes").alias("bytes"),
+                    F.collect_list("worst").alias("worst")))
+        looked = met.join(near, "opened").select("ids", "bytes", "worst", "near", "near_bytes").mapInArrow(look, LISTS)
         found = saved(_merged(found, looked, width).drop("fresh"), "found")
         done = opening.select("id", F.concat("done", "opening").alias("done"))
     return found

@@ -11,13 +11,17 @@ kernel is never computed for all pairs.  As the kernel is a sum over
 subsequences, a trained machine folds into one weight for each of them, and
 scoring a text takes the same few steps per character whatever its length.
 A text's probability follows from its worst word and from how many there are.
+
+Some insults are made of ordinary words.  From toxic texts in which no word tells,
+a second machine learns phrases of three words in the same way; its subsequences
+run across the gaps between words.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,9 +43,15 @@ DISGUISES = 3
 #: A word marks toxic texts if so many hold it, and it is so many times as
 #: frequent as in clean ones.
 MIN_TEXTS, MIN_RATE, MARKS_PER_TEXT, MAX_MARKS = 3, 5.0, 6, 3000
+#: Words in a phrase, and the least share of toxic texts that must hold one.
+PHRASE, PHRASE_SHARE = 3, 0.02
+#: Clean phrases learned from.
+MAX_PHRASES = 200_000
 #: Characters scored at once, so memory does not follow a text's length.
 BLOCK = 1 << 18
-WORD = re.compile(r"\S+")
+WORD = re.compile(r"[^\s\x00-\x1F]+")
+#: A gap between two words of which neither is a single character.
+PLAIN_GAP = re.compile(r"(?<=[^\s\x00-\x1F]{2})\s(?=[^\s\x00-\x1F]{2})")
 
 
 def _codes(text: str) -> np.ndarray:
@@ -57,18 +67,37 @@ def _codes(text: str) -> np.ndarray:
     return codes[~join]
 
 
-def _subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Per kind of gap: where such subsequences start, their buckets and weight."""
+def _blocks(text: str) -> Iterator[np.ndarray]:
+    """The codes of a text in pieces, cut where no spelled-out word can be."""
+    at = 0
+    while at < len(text):
+        end = at + BLOCK
+        if end < len(text):
+            gap = PLAIN_GAP.search(text, end, end + BLOCK)
+            end = gap.end() if gap else end
+        yield _codes(text[at:end])
+        at = end
+
+
+def _hashed(codes: np.ndarray, at: np.ndarray, a: int, b: int) -> np.ndarray:
+    """The buckets of the subsequences that start ``at`` and go on after ``a`` and
+    then ``b`` characters."""
+    mixed = codes[at] * np.uint32(0x9E3779B1)
+    mixed = ((mixed ^ (mixed >> np.uint32(15))) + codes[at + a]) * np.uint32(0x85EBCA77)
+    mixed = ((mixed ^ (mixed >> np.uint32(13))) + codes[at + a + b]) * np.uint32(0xC2B2AE3D)
+    return mixed >> np.uint32(32 - BUCKET_BITS)
+
+
+def _subsequences(codes: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Per kind of gap: where such subsequences start, their buckets and weight.
+    None reaches beyond the next of ``gaps``."""
     # The gap before a word counts as its first character, so beginnings tell more.
-    ends = np.append(np.flatnonzero(codes == 0), len(codes))
+    ends = np.append(gaps, len(codes))
     left = ends[np.searchsorted(ends, np.arange(len(codes)), "right")] - np.arange(len(codes))
     left[ends[-2]:] = 0
     for a, b, weight in STEPS:
         at = np.flatnonzero(left > a + b)
-        mixed = codes[at] * np.uint32(0x9E3779B1)
-        mixed = ((mixed ^ (mixed >> np.uint32(15))) + codes[at + a]) * np.uint32(0x85EBCA77)
-        mixed = ((mixed ^ (mixed >> np.uint32(13))) + codes[at + a + b]) * np.uint32(0xC2B2AE3D)
-        yield at, mixed >> np.uint32(32 - BUCKET_BITS), weight
+        yield at, _hashed(codes, at, a, b), weight
 
 
 def _norm(length: np.ndarray) -> np.ndarray:
@@ -77,13 +106,14 @@ def _norm(length: np.ndarray) -> np.ndarray:
 
 
 def _similarities(words: list[str], others: np.ndarray | None = None) -> np.ndarray:
-    """Per word its normalised subsequences, one column per bucket, or their
+    """Per word or phrase its normalised subsequences, one column per bucket, or their
     products with the columns of ``others`` (as many rows as buckets)."""
     columns = 1 << BUCKET_BITS if others is None else others.shape[1]
     out = np.zeros((len(words), columns), np.float32)
     codes = np.frombuffer("\0".join(["", *words, ""]).encode("utf-32-le", "replace"), np.uint32)
-    word = np.cumsum(codes == 0) - 1
-    for at, buckets, weight in _subsequences(codes):
+    gaps = codes == 0
+    word = np.cumsum(gaps) - 1
+    for at, buckets, weight in _subsequences(np.where(codes == 32, np.uint32(0), codes), np.flatnonzero(gaps)):
         rows = word[at]
         if others is None:
             np.add.at(out, (rows, buckets), weight)
@@ -115,39 +145,57 @@ def _marking_words(texts: list[set[str]], rate: dict[str, float]) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """``weights`` of subsequences and ``bias`` score words; ``logistic`` turns
-    a text's summary into a probability."""
+    """``weights`` of subsequences and ``bias`` score words, ``phrase_weights`` and
+    ``phrase_bias`` phrases, if any are known; ``logistic`` turns a text's summary
+    into a probability."""
 
     weights: np.ndarray
     bias: float
     logistic: np.ndarray
+    phrase_weights: np.ndarray | None = None
+    phrase_bias: float = 0.0
 
     def words(self, text: str) -> np.ndarray:
         """The score of each word, positive for toxic ones; words under three
         characters have none."""
-        scores, at = [], 0
-        while at < len(text):
-            end = at + BLOCK
-            if end < len(text):  # cut between words, if there is a space
-                end = max(text.rfind(" ", at, end), at) + 1 if " " in text[at:end] else end
-            codes, at = _codes(text[at:end]), end
-            total = np.zeros(len(codes))
-            for where, buckets, weight in _subsequences(codes):
+        scores = []
+        for codes in _blocks(text):
+            total, ends = np.zeros(len(codes)), np.flatnonzero(codes == 0)
+            for where, buckets, weight in _subsequences(codes, ends):
                 total[where] += weight * self.weights[buckets]
-            ends = np.flatnonzero(codes == 0)
             length = np.diff(ends) - 1
             sums = np.add.reduceat(total, ends)[:-1]
             long = length > 2
             scores.append(sums[long] / _norm(length[long]) + self.bias)
         return np.concatenate(scores) if scores else np.zeros(0)
 
+    def phrases(self, text: str) -> np.ndarray:
+        """The score of every ``PHRASE`` words in a row, positive for toxic ones."""
+        scores, carried = [], np.zeros(0, np.uint32)
+        for codes in _blocks(text):
+            codes = np.concatenate([carried, codes])
+            codes = codes[(codes != 0) | (np.append(codes[1:], 1) != 0)]  # one gap between words
+            gaps = np.flatnonzero(codes == 0)
+            start, end = gaps[:-PHRASE], gaps[PHRASE:]
+            sums = np.zeros(len(start))
+            for a, b, weight in STEPS if len(start) else []:
+                values = self.phrase_weights[_hashed(codes, np.arange(len(codes) - a - b), a, b)]
+                upto = np.append(0.0, np.cumsum(values))
+                sums += weight * (upto[end - a - b] - upto[start])
+            scores.append(sums / np.maximum(_norm(end - start - 1), 1e-9) + self.phrase_bias)
+            carried = codes[gaps[-PHRASE:][0]:-1]  # phrases go on over the cut
+        return np.concatenate(scores) if scores else np.zeros(0)
+
     def summary(self, text: str | None) -> np.ndarray:
-        """The worst word, the number of toxic words and their share, and 1."""
-        scores = self.words(text or "")
-        if not len(scores):
-            return np.array([-1.0, 0.0, 0.0, 1.0])
-        bad = np.clip(scores, 0, 1).sum()
-        return np.array([np.clip(scores.max(), -1, 2), np.log1p(bad), np.log1p(1000 * bad / len(scores)), 1.0])
+        """The worst word, the number of toxic words and their share, 1, and the
+        worst phrase and the number of toxic phrases."""
+        scores, out = self.words(text or ""), np.array([-1.0, 0, 0, 1, 0, 0])
+        if len(scores):
+            bad = np.clip(scores, 0, 1).sum()
+            out[:3] = np.clip(scores.max(), -1, 2), np.log1p(bad), np.log1p(1000 * bad / len(scores))
+        if self.phrase_weights is not None and len(scores := self.phrases(text or "")):
+            out[4:] = np.clip(scores.max(), -1, 2) + 1, np.log1p(np.clip(scores, 0, 1).sum())
+        return out
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.summary(text) @ self.logistic, -30, 30))))
@@ -172,29 +220,22 @@ def _machine(words: list[str], toxic: np.ndarray, cost: np.ndarray, landmarks: n
     return ((to_features @ mean[:-1]) @ landmarks).astype(np.float64), float(mean[-1])
 
 
-def fit(toxic: list[str], clean: list[str], odds: float, seed: int = 3) -> ToxicityModel:
-    """A model from toxic and clean texts; ``odds`` is how many times as many
-    toxic texts there are, for each clean one, where the model will be used.
+def _rates(bad: Counter, good: Counter, toxic: int, clean: int, least: float) -> dict[str, float]:
+    """How much more often the words in ``least`` toxic texts or more are in toxic
+    than in clean ones, for those that tell."""
+    rate = {w: n / toxic / ((good[w] + 0.5) / (clean + 1)) * (1 - 2 / (n + 1)) for w, n in bad.items() if n >= least}
+    return {w: r for w, r in rate.items() if r > MIN_RATE}
 
-    Labels are of whole texts, so the words to learn from are found first:
-    those in several toxic texts and hardly any clean ones.  Clean words that
-    the machine takes for toxic are then added and it is trained again.
-    """
-    rng = np.random.default_rng(seed)
 
-    def cut(text: str) -> set[str]:
-        return {w[:64] for w in WORD.findall(text.lower()) if len(w) > 2}
+def _learned(marks: list[str], bad: Counter, ordinary: list[str], score: Callable[[np.ndarray, float, list[str]], np.ndarray],
+             rng: np.random.Generator) -> tuple[np.ndarray, float]:
+    """Weights and bias that tell ``marks`` from ``ordinary`` words or phrases.
 
-    sets = [cut(t) for t in toxic]
-    bad, good = Counter(w for t in sets for w in t), Counter(w for t in clean for w in cut(t))
-    rate = {w: n / len(toxic) / ((good[w] + 0.5) / (len(clean) + 1)) * (1 - 2 / (n + 1)) for w, n in bad.items()}
-    marks = _marking_words(sets, {w: r for w, r in rate.items() if r > MIN_RATE and bad[w] >= MIN_TEXTS})
-    ordinary = sorted(good)
-    if not marks or not ordinary:
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS), -1.0, np.array([0, 0, 0, -5.0]))
+    The machine first sees some ordinary ones.  Others that it takes for toxic,
+    as ``score`` tells, are then added and it is trained again.
+    """
     pick = [ordinary[i] for i in rng.permutation(len(ordinary))[:6000]]
     landmarks = _similarities(marks[:LANDMARKS // 2] + pick[:LANDMARKS // 2])
-    model = ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0, np.zeros(4))
     # The same words with a character slipped in, as people disguise them.
     disguised = [w[:i] + "*-._0x"[rng.integers(6)] + w[i:]
                  for w in marks for i in rng.integers(1, len(w), DISGUISES)]
@@ -205,18 +246,77 @@ def fit(toxic: list[str], clean: list[str], odds: float, seed: int = 3) -> Toxic
                           + [bad[w] ** 0.5 / DISGUISES for w in marks for _ in range(DISGUISES)]
                           + [1.0] * len(pick))
         weight[is_bad] *= len(pick) / weight[is_bad].sum() / 2
-        model.weights, model.bias = _machine(words, is_bad, weight, landmarks, rng)
+        weights, bias = _machine(words, is_bad, weight, landmarks, rng)
         known = set(pick)
-        others = [w for w in ordinary if w not in known and min(w) > " "]
-        scores = model.words(" ".join(others))
+        others = [w for w in ordinary if w not in known]
+        scores = score(weights, bias, others)
         pick += [others[i] for i in np.argsort(-scores)[:1500] if scores[i] > -0.5]
+    return weights, bias
+
+
+def _phrases(text: str) -> set[str]:
+    """Every ``PHRASE`` words in a row, one space apart."""
+    words = WORD.findall(text.lower())
+    return {" ".join(w) for w in zip(*(words[i:] for i in range(PHRASE))) if max(map(len, w)) <= 64}
+
+
+def _learn_phrases(model: ToxicityModel, toxic: list[str], clean: list[str], rng: np.random.Generator) -> None:
+    """Teach ``model`` the phrases that mark toxic texts without a toxic word."""
+    missed = [_phrases(t) for t in toxic if model.words(t).max(initial=-1) <= 0]
+    bad = Counter(p for t in missed for p in t)
+    least = max(MIN_TEXTS, PHRASE_SHARE * len(toxic))
+    bad = Counter({p: n for p, n in bad.items() if n >= least})
+    if not bad:
+        return
+    good, ordinary = Counter(), set()
+    for i in rng.permutation(len(clean)):
+        found = _phrases(clean[i])
+        good.update(p for p in found if p in bad)
+        if len(ordinary) < MAX_PHRASES:
+            ordinary |= found
+    marks = _marking_words(missed, _rates(bad, good, len(toxic), len(clean), least))
+    ordinary = sorted(ordinary - set(marks))
+    if marks and ordinary:
+        def score(weights: np.ndarray, bias: float, phrases: list[str]) -> np.ndarray:
+            return np.concatenate([np.zeros(0), *(_similarities(phrases[at:at + 20_000], weights[:, None])[:, 0] + bias
+                                                  for at in range(0, len(phrases), 20_000))])
+
+        model.phrase_weights, model.phrase_bias = _learned(marks, bad, ordinary, score, rng)
+
+
+def fit(toxic: list[str], clean: list[str], odds: float, seed: int = 3) -> ToxicityModel:
+    """A model from toxic and clean texts; ``odds`` is how many times as many
+    toxic texts there are, for each clean one, where the model will be used.
+
+    Labels are of whole texts, so the words to learn from are found first:
+    those in several toxic texts and hardly any clean ones.  Toxic texts without
+    such words are searched for phrases.
+    """
+    rng = np.random.default_rng(seed)
+
+    def cut(text: str) -> set[str]:
+        return {w[:64] for w in WORD.findall(text.lower()) if len(w) > 2}
+
+    sets = [cut(t) for t in toxic]
+    bad, good = Counter(w for t in sets for w in t), Counter(w for t in clean for w in cut(t))
+    marks = _marking_words(sets, _rates(bad, good, len(toxic), len(clean), MIN_TEXTS))
+    model = ToxicityModel(np.zeros(1 << BUCKET_BITS), -1.0, np.array([0, 0, 0, -5.0, 0, 0]))
+    if marks and good:
+        model.weights, model.bias = _learned(
+            marks, bad, sorted(good), lambda weights, bias, words:
+            ToxicityModel(weights, bias, model.logistic).words(" ".join(words)), rng)
+    if clean:
+        _learn_phrases(model, toxic, clean, rng)
+    if not model.weights.any() and model.phrase_weights is None:
+        return model
+    model.logistic = np.zeros(6)
     x = np.array([model.summary(t) for t in toxic + clean])
     y = np.arange(len(x)) < len(toxic)
     weight = np.where(y, odds * len(clean) / max(len(toxic), 1), 1.0)
     for _ in range(30):  # Newton's method for the logistic regression
         p = 1 / (1 + np.exp(-np.clip(x @ model.logistic, -30, 30)))
         slope = x.T @ (weight * (p - y)) + 0.1 * model.logistic
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(4)
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(6)
         model.logistic = model.logistic - np.linalg.solve(curve, slope)
     return model
 

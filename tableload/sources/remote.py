@@ -62,7 +62,9 @@ def stage_urls(files: DataFrame, staging_root: str, timeout: float = 30.0) -> Da
             yield pd.DataFrame(out, columns=["file_name", "url", "stored_path", "n_bytes",
                                              "status", "error"]).astype({"n_bytes": "Int64"})
 
-    return (files.select("file_name", "url").repartition(F.col("file_name"))
+    # A number is given, since Spark would join tasks by the size of these few rows.
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    return (files.select("file_name", "url").repartition(tasks, "file_name")
             .mapInPandas(fetch, STAGE_SCHEMA))
 
 

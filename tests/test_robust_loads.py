@@ -105,3 +105,32 @@ def test_retry_window_counts_fractions_of_a_second(spark):
         TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, CASE id WHEN 0 THEN 0 ELSE 600.5 END)
         AS requested_at FROM range(2)""")
     assert find_retries(rows).isEmpty()
+
+
+def test_many_tasks_fetch_a_short_list_of_files(spark, scratch_dir):
+    from tableload.sources.remote import stage_urls
+    for i in range(20):
+        with open(f"{scratch_dir}/{i}.csv", "w") as f:
+            f.write(f"v\n{i}\n")
+    files = spark.createDataFrame([(f"{i}.csv", f"file://{scratch_dir}/{i}.csv") for i in range(20)],
+                                  "file_name string, url string")
+    report = stage_urls(files, f"{scratch_dir}/fetched").select("status", F.spark_partition_id().alias("task")).collect()
+    assert {r.status for r in report} == {"stored"} and len({r.task for r in report}) > 4
+
+
+def test_csv_lines_are_typed_in_methods_that_the_jvm_compiles(spark, scratch_dir, monkeypatch):
+    from tableload.operators import typing
+    gz(scratch_dir, "f_2024-01.csv.gz", "v,t\n1,2024-01-01 00:00:00\n", 1000)
+    limits, before = [], spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+
+    real = typing.compiled_methods
+
+    def watched(session):
+        limits.append(session)
+        return real(session)
+
+    monkeypatch.setattr(csv_loads, "compiled_methods", watched)
+    assert csv_loads.stage_typed_csv(spark, scratch_dir, None, DECL).rows == 1 and limits == [spark]
+    with real(spark):
+        assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before

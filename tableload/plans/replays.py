@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.functions.trip_schema import yellow_declared
 from tableload.functions.values import month_argument
+from tableload.operators.typing import compiled_methods
 from tableload.plans.csv_loads import LoadError, StagedCsv, stage_typed_csv, write_staged
 from tableload.plans.requests import MONTHLY_LOAD, request_checks
 from tableload.sinks.targets import remove_own_folder
 from tableload.sources.files import month_glob
 
 LOG = logging.getLogger(__name__)
+#: Months read at a time, since a month may be one file that only one task can read.
+MONTHS_AT_ONCE = 12
 
 
 def replay_monthly_loads(spark: SparkSession, requests: DataFrame, source_root: str,
@@ -33,15 +37,20 @@ def replay_monthly_loads(spark: SparkSession, requests: DataFrame, source_root:
                     month_argument(F.col("month")).alias("month")))
     months: dict[tuple[int, int], StagedCsv | None] = {}
     last = {}
+
+    def stage(month: tuple[int, int]) -> None:
+        try:
+            months[month] = stage_typed_csv(spark, source_root, month_glob([month]), yellow_declared())
+        except (FileNotFoundError, LookupError, ValueError) as why:
+            LOG.warning("month %s-%02d cannot be loaded: %s", *month, why)
+            months[month] = None
+
     try:
+        wanted = [tuple(r) for r in runs.select("year", "month").distinct().collect()]
+        with compiled_methods(spark), ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+            list(pool.map(stage, wanted))
         for run in runs.toLocalIterator():
             month = (run["year"], run["month"])
-            if month not in months:
-                try:
-                    months[month] = stage_typed_csv(spark, source_root, month_glob([month]), yellow_declared())
-                except (FileNotFoundError, LookupError, ValueError) as why:
-                    LOG.warning("month %s-%02d cannot be loaded: %s", *month, why)
-                    months[month] = None
             if months[month] is None:
                 continue
             try:

@@ -18,6 +18,7 @@ from pyspark.sql.types import (ByteType, DecimalType, DoubleType, FloatType, Int
 from tableload.functions.values import (BOOLEAN_PATTERN, DOUBLE_PATTERN, INFERRED_SQL_TYPES,
                                         NULL_TOKENS, PLAIN_INTEGER_PATTERN, SQL_TYPES, STRING,
                                         is_bad, is_missing)
+from tableload.operators.joins import broadcast_if_small
 
 NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
@@ -61,16 +62,35 @@ def token_profile(df: DataFrame, fields: Sequence[str], group_cols: Sequence[Col
             .agg(F.count(F.lit(1)).alias("n_lines")))
 
 
+#: Digests of repeated rows sent to every task, measured as text.
+REPEATED_BYTES = 256 << 20
+
+
 def collapse_duplicates(df: DataFrame, keys: Sequence[str] | None = None,
                         count_col: str = "n_copies", first_of: str | None = None) -> DataFrame:
     """One row per distinct ``keys`` (default: all columns) with the number of
     copies; nulls equal nulls and NaN equals NaN.  With ``first_of``, also the
-    smallest value of that column in the group, placed before the count."""
+    smallest value of that column in the group, placed before the count.
+
+    Digests of the keys are counted first.  A row whose digest occurs once has no
+    copies and stays where it is, so whole rows are shuffled only where some may be
+    equal."""
     keys = list(keys or df.columns)
     aggs = [F.count(F.lit(1)).alias(count_col)]
     if first_of:
         aggs.insert(0, F.min(first_of).alias(first_of))
-    return df.groupBy(*[_q(k) for k in keys]).agg(*aggs)
+    digest = F.xxhash64(*[_q(k) for k in keys]).alias("_digest")
+    repeated = (df.select(digest).repartition("_digest").groupBy("_digest").count()
+                .where("count > 1").select("_digest").localCheckpoint())
+    repeated = broadcast_if_small(repeated, REPEATED_BYTES)
+    rows = df.select(*[_q(c) for c in dict.fromkeys([*keys, *([first_of] if first_of else [])])], digest)
+    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")}
+    # Grouping turns -0.0 into 0.0, so rows without copies get the same.
+    single = [F.when(_q(k) == 0, F.abs(_q(k))).otherwise(_q(k)).alias(k) if k in floats else _q(k) for k in keys]
+    if first_of:
+        single.append(_q(first_of))
+    return (rows.join(repeated, "_digest", "left_anti").select(*single, F.lit(1).cast("bigint").alias(count_col))
+            .union(rows.join(repeated, "_digest", "left_semi").groupBy(*[_q(k) for k in keys]).agg(*aggs)))
 
 
 def schema_report(df: DataFrame) -> DataFrame:

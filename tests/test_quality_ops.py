@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from tableload.operators.quality import (collapse_duplicates, column_profile, failing_values,
                                          infer_types, token_profile)
 
@@ -35,6 +37,18 @@ def test_collapse_duplicates_treats_null_and_nan_as_equal(spark):
     assert got == {(1, "nan", None): 2, (1, 2.0, None): 1, (None, "nan", "x"): 1}
 
 
+def test_collapse_duplicates_leaves_single_rows_in_place(spark):
+    df = spark.range(0, 200, numPartitions=4).select(F.col("id").alias("n"), F.expr("if(id < 20, 'a', string(id))").alias("k"),
+                                                     F.expr("if(id < 20, 0D, -0D)").alias("z"))
+    before = {r.k: r.p for r in df.where("n >= 20").select("k", F.spark_partition_id().alias("p")).collect()}
+    out = collapse_duplicates(df, ["k", "z"], first_of="n")
+    assert out.columns == ["k", "z", "n", "n_copies"]
+    got = out.withColumn("p", F.spark_partition_id()).collect()
+    assert {r.k: r.p for r in got if r.n_copies == 1} == before
+    assert [(r.k, r.n, r.n_copies) for r in got if r.n_copies > 1] == [("a", 0, 20)]
+    assert {str(r.z) for r in got} == {"0.0"}
+
+
 def test_column_profile_counts(spark):
     nan = float("nan")
     df = spark.createDataFrame([(1, nan, "a"), (1, 3.5, None), (None, None, "b"), (4, -1.0, "a")],

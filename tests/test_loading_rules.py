@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tableload.functions import values
 from tableload.operators.quality import infer_types
 from tableload.operators.row_index import with_row_index
 from tableload.operators.typing import MissingColumnError, apply_types
@@ -214,3 +215,12 @@ def test_nanosecond_parquet_times_read_as_micros(spark, scratch_dir):
                        (2, epoch - dt.timedelta(microseconds=2)), (3, None)]
     finally:
         spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
+
+
+def test_numbers_that_a_plain_cast_would_misread(spark):
+    texts = ["1.0", "+5", "007.0", "1.5.0", " 2", "2 ", "0x1p3", "1d", "NaN", "1e5", "-.5", "9223372036854775808.0"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: (r.i, r.d) for r in df.select("t", values.parse_integer("t").alias("i"), values.parse_double("t").alias("d")).collect()}
+    assert got == {"1.0": (1, 1.0), "+5": (5, 5.0), "007.0": (7, 7.0), "1.5.0": (None, None), " 2": (None, None),
+                   "2 ": (None, None), "0x1p3": (None, None), "1d": (None, None), "NaN": (None, None), "1e5": (None, 1e5),
+                   "-.5": (None, -0.5), "9223372036854775808.0": (None, 9223372036854775808.0)}

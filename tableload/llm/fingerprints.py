@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from tableload.llm.common import LOWER_BYTES, read_table, saved, text_key
 from tableload.llm.components import connected_components
+from tableload.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 #: Bytes of text cut into words at a time, so memory does not follow a text's length.
 BLOCK = 1 << 20
+#: Largest list of rows to leave out that is sent to every task, measured as text.
+LISTED_BYTES = 256 << 20
 EVEN_BITS = 0x5555555555555555
 SPACE = b" \t\n\v\f\r"
 
@@ -167,10 +170,13 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     gone = of.where(~F.col("stays")).select(F.col("doc_id").alias("id"),
                                            F.col("text_key").alias("key")).distinct()
     repeated = saved(of.where("stays").groupBy("doc_id", "text_key").count().where("count > 1")
-                     .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "repeated").alias("_mark")
-    left = docs.alias("_docs").join(saved(gone, "gone").alias("_mark"), row[0] & row[1], "left_anti")
+                     .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "repeated")
+    # The lists hold no texts, so they go to the documents and the documents stay in place.
+    gone = broadcast_if_small(saved(gone, "gone"), LISTED_BYTES).alias("_mark")
+    left = docs.alias("_docs").join(gone, row[0] & row[1], "left_anti")
     if repeated.isEmpty():
         return left
+    repeated = broadcast_if_small(repeated, LISTED_BYTES).alias("_mark")
     once = left.alias("_docs").join(repeated, row[0] & row[1], "left_semi") \
         .dropDuplicates([doc_id, text])
     return left.alias("_docs").join(repeated, row[0] & row[1], "left_anti").unionByName(once)

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -224,3 +225,17 @@ def test_numbers_that_a_plain_cast_would_misread(spark):
     assert got == {"1.0": (1, 1.0), "+5": (5, 5.0), "007.0": (7, 7.0), "1.5.0": (None, None), " 2": (None, None),
                    "2 ": (None, None), "0x1p3": (None, None), "1d": (None, None), "NaN": (None, None), "1e5": (None, 1e5),
                    "-.5": (None, -0.5), "9223372036854775808.0": (None, 9223372036854775808.0)}
+
+
+def test_missing_integers_are_parsed_as_fast_as_numbers(spark):
+    def seconds(text):
+        took = []
+        for _ in range(2):
+            start = time.monotonic()
+            rows.select(values.parse_integer(text).alias("v")).write.format("noop").mode("overwrite").save()
+            took.append(time.monotonic() - start)
+        return min(took)
+
+    rows = spark.range(0, 300_000, 1, 1)
+    number = (F.col("id") % 300).cast("string")
+    assert seconds(F.when(F.col("id") >= 0, "NA").otherwise(number)) < seconds(number) + 1.5

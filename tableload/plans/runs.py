trip_fact_table: type yellow lines in compiled methods

Symptom: Writing the fact table took most of the job's time, nearly all of it spent on typing yellow lines.
Evidence: Spark put the typing of all 18 fields into one method that is too long for the JVM to compile, so it was interpreted for every line; the stage that types and writes took 116 of the job's 157 task seconds over 4.6 million rows.
Fix: The table is written with the smaller method limit that the CSV loads already use, so Spark splits the typing into methods that the JVM compiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2118 -> 1065 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.00 GB, longest task 133 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10483 -> 6350 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 24.02 GB, longest task 146 -> 62 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1941 -> 1351 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.99 GB, longest task 120 -> 64 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableload.operators.typing import compiled_methods
 from tableload.plans import jobs
 from tableload.plans.source_checks import load_yellow_lenient, quarantine_bad_yellow_lines
 from tableload.plans.trips import read_table
@@ -97,7 +98,9 @@ def trip_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tableload.plans.trip_facts import current_trip_facts
 
     target = f"{work_database(spark)}.trip_facts"
-    replace_table(current_trip_facts(spark, tables_dir), target)
+    facts = current_trip_facts(spark, tables_dir)
+    with compiled_methods(spark):
+        replace_table(facts, target)
     return spark.table(target)
 
 

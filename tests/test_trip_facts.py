@@ -6,9 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tableload.functions.trip_schema import YELLOW_FIELDS
+from tableload.functions.trip_schema import SHARED_TRIP_COLUMNS, YELLOW_FIELDS
 from tableload.operators.row_index import with_row_index
-from tableload.plans import csv_loads, jobs
+from tableload.operators.typing import COMPILED_METHOD_BYTES, METHOD_LIMIT
+from tableload.plans import csv_loads, jobs, runs
 from tableload.plans.durations import predict_durations
 from tableload.plans.notices import CATALOG_COLUMNS, upsert_notices
 from tableload.plans.replays import replay_monthly_loads
@@ -39,6 +40,34 @@ def test_peaks_equal_counting_at_every_instant(spark):
     assert peak_in_progress(trips.limit(0)).isEmpty()
 
 
+def test_fact_table_is_typed_in_methods_that_the_jvm_compiles(spark, scratch_dir, monkeypatch):
+    fields = ", ".join(f"`{c}` string" for c in YELLOW_FIELDS)
+    blank = [None] * (len(YELLOW_FIELDS) - 1)
+    yellow = [("f", 1, "1.0", *blank), ("f", 2, "1.0", *blank), ("f", 3, "x", *blank), ("f", 3, "x", *blank),
+              ("f", 4, None, *blank), ("g", 1, "1.0", *blank)]
+    spark.createDataFrame(yellow, f"file_name string, line_no long, {fields}") \
+        .write.parquet(f"{scratch_dir}/yellow_trip_rows.parquet")
+    start = F.lit(DAY).cast("timestamp_ntz")
+    spark.range(3).select(start.alias("lpep_pickup_datetime"), start.alias("lpep_dropoff_datetime"),
+                          *((F.when(F.col("id") > 0, 7) if c == "PULocationID" else F.lit(None)).cast(t).alias(c)
+                            for c, t in SHARED_TRIP_COLUMNS)).write.parquet(f"{scratch_dir}/green_trips.parquet")
+    spark.createDataFrame([("7", " Queens ", "Astoria", "Boro"), ("7", "NA", None, None), (None, "none", "none", None)],
+                          "LocationID string, Borough string, Zone string, service_zone string") \
+        .coalesce(1).write.parquet(f"{scratch_dir}/taxi_zones.parquet")
+    limits, write = [], runs.replace_table
+
+    def watched(df, target):
+        limits.append(int(spark.conf.get(METHOD_LIMIT)))
+        write(df, target)
+
+    monkeypatch.setattr(runs, "replace_table", watched)
+    facts = runs.trip_fact_table(spark, scratch_dir).select("dataset", "VendorID", "n_copies", "pu_borough", "pu_zone")
+    assert sorted(map(tuple, facts.collect()), key=str) == sorted(
+        [("yellow", 1, 2, None, None), ("yellow", None, 2, None, None), ("yellow", None, 1, None, None),
+         ("yellow", 1, 1, None, None), ("green", None, 1, None, None), ("green", None, 2, "Queens", "Astoria")], key=str)
+    assert limits[0] <= COMPILED_METHOD_BYTES
+
+
 def test_durations_are_medians_of_earlier_trips(spark):
     def trip(i, day, minutes, miles):
         start = dt.datetime(2023, 12, 31) + dt.timedelta(days=day)

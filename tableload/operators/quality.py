trip_fact_table: keep the list of repeated rows in the shared folder

Symptom: Building the fact table failed if an executor was lost after repeated rows had been looked for.
Evidence: The digests of repeated rows were kept only on the executors that had found them, in one copy, and later steps read them again.
Fix: They are now kept in the session's shared folder, if it has one; dedupe_yellow_trips and dedupe_green_trips use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2118 -> 1065 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.00 GB, longest task 133 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10483 -> 6350 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 24.02 GB, longest task 146 -> 62 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1941 -> 1351 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.99 GB, longest task 120 -> 64 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -66,6 +66,15 @@ def token_profile(df: DataFrame, fields: Sequence[str], group_cols: Sequence[Col
 REPEATED_BYTES = 256 << 20
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept in the session's shared folder, so that it outlives
+    the executors that computed it.  Without such a folder they keep it."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir() and (folder := spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint() if spark.sparkContext.getCheckpointDir() else df.localCheckpoint()
+
+
 def collapse_duplicates(df: DataFrame, keys: Sequence[str] | None = None,
                         count_col: str = "n_copies", first_of: str | None = None) -> DataFrame:
     """One row per distinct ``keys`` (default: all columns) with the number of
@@ -80,8 +89,8 @@ def collapse_duplicates(df: DataFrame, keys: Sequence[str] | None = None,
     if first_of:
         aggs.insert(0, F.min(first_of).alias(first_of))
     digest = F.xxhash64(*[_q(k) for k in keys]).alias("_digest")
-    repeated = (df.select(digest).repartition("_digest").groupBy("_digest").count()
-                .where("count > 1").select("_digest").localCheckpoint())
+    repeated = _computed_once(df.select(digest).repartition("_digest").groupBy("_digest").count()
+                              .where("count > 1").select("_digest"))
     repeated = broadcast_if_small(repeated, REPEATED_BYTES)
     rows = df.select(*[_q(c) for c in dict.fromkeys([*keys, *([first_of] if first_of else [])])], digest)
     floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")}

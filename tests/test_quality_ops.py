@@ -49,6 +49,14 @@ def test_collapse_duplicates_leaves_single_rows_in_place(spark):
     assert {str(r.z) for r in got} == {"0.0"}
 
 
+def test_repeated_rows_are_known_without_the_executors_that_found_them(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("b", None)], "k string, n int")
+    out = collapse_duplicates(df)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([("a", 1, 2), (None, 1, 2), ("b", None, 1)], key=str)
+
+
 def test_column_profile_counts(spark):
     nan = float("nan")
     df = spark.createDataFrame([(1, nan, "a"), (1, 3.5, None), (None, None, "b"), (4, -1.0, "a")],
